@@ -8,13 +8,22 @@ job's name and is what the tests compare against.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of one job, or an empty string if it has none."""
+    """The reference SQL of one job, or an empty string if it has none.
+
+    ``{{other}}`` inside a file stands for the result of job ``other`` and
+    is replaced by its SQL as a subquery."""
     path = resources.files("cartwright.plans").joinpath("sql", f"{name}.sql")
-    return path.read_text(encoding="utf-8") if path.is_file() else ""
+    if not path.is_file():
+        return ""
+    text = path.read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: f"({reference_sql(m.group(1)).strip().rstrip(';')}\n)", text)
 
 
 def reference_sql_names() -> list[str]:

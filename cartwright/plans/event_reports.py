@@ -1,11 +1,14 @@
-"""Window summaries and rankings over the landed event tables."""
+"""Jobs over the landed event tables: window summaries, rankings, fraud
+alerts and dashboard figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW
 from cartwright.operators import events as ev
+from cartwright.operators import fraud, reports
 from cartwright.operators import summaries as s
 from cartwright.sources.tables import read_table
 
@@ -84,3 +87,98 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_event_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.fill_event_defaults(_t(spark, tables_dir, "order_events"))
+
+
+# ---------------------------------------------------------------- fraud
+
+def _alerts(spark: SparkSession, tables_dir: str, failed_payment_rule: bool = False) -> DataFrame:
+    return fraud.fraud_alerts(_t(spark, tables_dir, "payment_events"),
+                              failed_payment_rule=failed_payment_rule)
+
+
+def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _alerts(spark, tables_dir)
+
+
+def failed_payment_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two main rules plus the opt-in LOW rule for failed payments."""
+    return _alerts(spark, tables_dir, failed_payment_rule=True)
+
+
+def dedup_latest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.dedup_latest_alerts(_alerts(spark, tables_dir))
+
+
+def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.alert_feed(_alerts(spark, tables_dir))
+
+
+def recent_alerts(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    return fraud.recent_alerts(_alerts(spark, tables_dir), window)
+
+
+def fraud_window_summary(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    payments = _t(spark, tables_dir, "payment_events")
+    return fraud.fraud_window_summary(payments, _t(spark, tables_dir, "order_events"),
+                                      fraud.fraud_alerts(payments), window)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert ids repeated among the raw alert rows."""
+    return fraud.check_unique(_alerts(spark, tables_dir), "alert_id")
+
+
+# ---------------------------------------------------------------- dashboard
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    behavior, orders, payments = (_t(spark, tables_dir, n) for n in
+                                  ("behavior_events", "order_events", "payment_events"))
+    return reports.dashboard_kpis(s.analytics_summary(behavior, orders, window),
+                                  s.inventory_summary(orders, window),
+                                  fraud.fraud_alerts(payments), window)
+
+
+def order_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_status_share(_t(spark, tables_dir, "order_events"))
+
+
+def fill_empty_windows(spark: SparkSession, tables_dir: str, window: str = "10 minutes") -> DataFrame:
+    """The analytics summary with idle windows filled, at 10-minute windows."""
+    return reports.fill_empty_windows(analytics_summary(spark, tables_dir, window), window)
+
+
+def current_window_snapshot(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """The analytics row of the still-open window (the one holding the
+    latest event).  The window start is collected as a single value and
+    becomes a literal filter, so only that window's rows are summarised."""
+    behavior, orders = _t(spark, tables_dir, "behavior_events"), _t(spark, tables_dir, "order_events")
+    start = reports.open_window(behavior, orders, window).first()[0]
+    if start is None:
+        return s.analytics_summary(behavior.limit(0), orders.limit(0), window)
+    lo = F.lit(start).cast("timestamp")
+    hi = lo + F.expr(f"INTERVAL {window}")
+    in_window = (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
+    return s.analytics_summary(behavior.where(in_window), orders.where(in_window), window)
+
+
+def metric_series(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    orders = _t(spark, tables_dir, "order_events")
+    return reports.metric_series(s.analytics_summary(_t(spark, tables_dir, "behavior_events"), orders, window),
+                                 s.inventory_summary(orders, window))
+
+
+def most_often_top_product(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    return reports.leader_frequency(analytics_summary(spark, tables_dir, window), "top_product",
+                                    "product", "windows_as_top")
+
+
+def most_often_busiest_warehouse(spark: SparkSession, tables_dir: str,
+                                 window: str = DEFAULT_WINDOW) -> DataFrame:
+    return reports.leader_frequency(inventory_summary(spark, tables_dir, window), "top_warehouse",
+                                    "warehouse", "times_busiest")
+
+
+def preview_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 rows of the category translation lookup."""
+    return reports.preview_table(_t(spark, tables_dir, "raw_category_translation"),
+                                 "product_category_name", 20)
