@@ -1,0 +1,19 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup is broadcast only below this many rows; larger ones take a
+# shuffle join, which adaptive execution may still turn into a broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact-sized ``df`` to a lookup, broadcasting the lookup only
+    after counting it (one number reaches the driver)."""
+    n = lookup.count()
+    side = F.broadcast(lookup) if n <= max_rows else lookup
+    return df.join(side, on, how)
