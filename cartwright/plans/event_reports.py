@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW
 from cartwright.operators import events as ev
-from cartwright.operators import fraud, reports
+from cartwright.operators import activity, fraud, reports
 from cartwright.operators import summaries as s
+from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
 
 
@@ -182,3 +183,55 @@ def preview_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of the category translation lookup."""
     return reports.preview_table(_t(spark, tables_dir, "raw_category_translation"),
                                  "product_category_name", 20)
+
+
+# ---------------------------------------------------------------- activity
+
+def order_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.order_current_status(_t(spark, tables_dir, "order_events"))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.session_funnel(_t(spark, tables_dir, "behavior_events"))
+
+
+def repeated_failure_alerts(spark: SparkSession, tables_dir: str, within: str = "30 minutes",
+                            threshold: int = 2) -> DataFrame:
+    return activity.repeated_failure_alerts(_t(spark, tables_dir, "payment_events"), within, threshold)
+
+
+def hourly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_category_revenue(_t(spark, tables_dir, "order_events"))
+
+
+def daily_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_user_activity(_t(spark, tables_dir, "behavior_events"))
+
+
+def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_distinct_users(_t(spark, tables_dir, "behavior_events"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_order_value_quantiles(_t(spark, tables_dir, "order_events"))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_top_products(_t(spark, tables_dir, "behavior_events"))
+
+
+def user_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_payment_profile(_t(spark, tables_dir, "payment_events"))
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.orphan_payments(_t(spark, tables_dir, "payment_events"),
+                                    _t(spark, tables_dir, "order_events"))
+
+
+def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each behaviour event once: write the de-duplicated events as a
+    table and return it read back."""
+    path = f"{work_folder(spark, 'behavior-events')}/behavior_events"
+    ev.distinct_events(_t(spark, tables_dir, "behavior_events")).write.parquet(path)
+    return spark.read.parquet(path)
