@@ -23,6 +23,7 @@ from cartwright.functions.windows import DEFAULT_WINDOW, window_start
 from cartwright.operators.events import (FRAUD_CHECKED_STATUSES, FRAUD_PAYMENT_FIELDS, all_present,
                                          distinct_events, payment_usable)
 from cartwright.operators.ordering import global_rank
+from cartwright.schemas import ALERT as ALERT_SCHEMA
 
 LARGE_AMOUNT = 50_000
 NEW_ACCOUNT_DAYS = 7
@@ -35,8 +36,9 @@ ALERT_COLUMNS = ("alert_id", "alert_time", "rule", "severity", "user_id", "payme
 def fraud_alerts(payments: DataFrame, large_amount: float = LARGE_AMOUNT,
                  new_account_days: int = NEW_ACCOUNT_DAYS,
                  very_large_amount: float = VERY_LARGE_AMOUNT,
-                 failed_payment_rule: bool = False) -> DataFrame:
-    """One alert per distinct payment event that a rule flags."""
+                 failed_payment_rule: bool = False, keep_event_id: bool = False) -> DataFrame:
+    """One alert per distinct payment event that a rule flags (with the
+    event's id as a last column when ``keep_event_id``)."""
     status, amount, age = F.col("status"), F.col("amount"), F.col("account_age_days")
     checked = status.isin(*FRAUD_CHECKED_STATUSES) & all_present(FRAUD_PAYMENT_FIELDS)
     high = checked & (amount > F.lit(large_amount)) & (age < F.lit(new_account_days))
@@ -58,7 +60,7 @@ def fraud_alerts(payments: DataFrame, large_amount: float = LARGE_AMOUNT,
             .select(F.concat(F.lit("alert-"), F.col("payment_id")).alias("alert_id"),
                     F.col("timestamp").alias("alert_time"), rule.alias("rule"),
                     severity.alias("severity"), "user_id", "payment_id", "order_id", "amount",
-                    detail.alias("detail"))
+                    detail.alias("detail"), *(["event_id"] if keep_event_id else []))
             .where(F.col("rule").isNotNull()))
 
 

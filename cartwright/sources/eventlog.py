@@ -157,11 +157,13 @@ def decode_events(log: DataFrame, topic: str) -> DataFrame:
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
 
 
-def dead_letters(log: DataFrame) -> DataFrame:
-    """One row per consumer group and message it rejects."""
+def dead_letters(log: DataFrame, needs: dict[str, dict[str, Need]] | None = None) -> DataFrame:
+    """One row per consumer group and message it rejects (by default the
+    three consumer groups; ``{"ingest": INGEST_NEEDS}`` for landing)."""
+    needs = CONSUMER_NEEDS if needs is None else needs
     parsed = parse_log(log.where(F.col("topic").isin(*SUBSCRIBED)))
     parts = []
-    for group, topics in CONSUMER_NEEDS.items():
+    for group, topics in needs.items():
         for topic, need in topics.items():
             parts.append(parsed.where(F.col("topic") == topic).select(
                 F.lit(group).alias("consumer_group"), F.col("topic").alias("source_topic"),

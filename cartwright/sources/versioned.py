@@ -58,3 +58,10 @@ class VersionedTable:
         version = (self.current_version() or 0) + 1
         df.write.mode("errorifexists").parquet(self.path(version))
         return self.spark.read.parquet(self.path(version))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-compatible one)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
