@@ -147,6 +147,7 @@ class EventWarehouse:
 
 
 _BUILT: dict[tuple, dict[str, DataFrame]] = {}
+_ROOTS: dict[tuple, str] = {}
 
 
 def event_warehouse(spark: SparkSession, tables_dir: str, runs=MONTH_REPLAY,
@@ -157,6 +158,7 @@ def event_warehouse(spark: SparkSession, tables_dir: str, runs=MONTH_REPLAY,
     key = (spark.sparkContext.applicationId, tables_dir, tuple(runs), width)
     if key not in _BUILT:
         wh = EventWarehouse(spark, work_folder(spark, "event-warehouse"), width)
+        _ROOTS[key] = wh.root
         behavior, orders, payments = (read_table(spark, tables_dir, n) for n in
                                       ("behavior_events", "order_events", "payment_events"))
         for run in runs:
@@ -234,3 +236,26 @@ def top_fraud_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_cancelled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_cancelled_products(fct_inventory(spark, tables_dir))
+
+
+def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exported summary dataset: rows its latest export cycle added
+    (newer than everything exported before) and rows exported in total."""
+    event_warehouse(spark, tables_dir)
+    key = next(k for k in _BUILT if k[0] == spark.sparkContext.applicationId and k[1] == tables_dir)
+    wh_root = _ROOTS[key]
+    parts = []
+    for name in ("raw_analytics", "raw_inventory", "raw_fraud"):
+        table = VersionedTable(spark, f"{wh_root}/{name}")
+        versions = table.versions()
+        latest = spark.read.parquet(table.path(versions[-1]))
+        previous = spark.read.parquet(table.path(versions[-2])) if len(versions) > 1 else None
+        added = incremental.rows_after_high_water(previous, latest, "timestamp")
+        parts.append(added.agg(F.count(F.lit(1)).alias("added")).select(
+            F.lit(name[4:]).alias("dataset"), F.lit(len(versions)).alias("cycles"), "added")
+            .join(latest.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("dataset", F.lit(name[4:])),
+                  "dataset"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources import eventlog
+from cartwright.operators import fraud
+from cartwright.session import work_folder
+from cartwright.sources import eventlog, publish
 from cartwright.sources.tables import read_table
 
 
@@ -42,3 +44,21 @@ def partition_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eventlog.late_arrivals(_log(spark, tables_dir))
+
+
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three event tables to the log sink as keyed JSON messages;
+    returns the messages read back."""
+    path = f"{work_folder(spark, 'publish-events')}/log"
+    tables = {name: read_table(spark, tables_dir, name) for name in publish.EVENT_TOPICS}
+    publish.write_messages(publish.publish_events(tables), path)
+    return spark.read.parquet(path).select("topic", "key", "value")
+
+
+def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every fraud alert to the alerts topic keyed by user; returns
+    the messages read back."""
+    path = f"{work_folder(spark, 'publish-alerts')}/log"
+    alerts = fraud.fraud_alerts(read_table(spark, tables_dir, "payment_events"))
+    publish.write_messages(fraud.alert_messages(alerts), path, partitions=1)
+    return spark.read.parquet(path).select("topic", "key", "value")

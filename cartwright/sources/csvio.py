@@ -14,20 +14,24 @@ from pyspark.sql.types import StructField, StructType
 from cartwright.sources.versioned import path_exists
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "nullValue": "", "emptyValue": "", "encoding": "UTF-8",
-               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-               "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+               "nullValue": "", "encoding": "UTF-8",
+               # Keep padding: values such as ' books ' must survive a round trip.
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READ_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+WRITE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write rows as CSV with a header and the frame's column order; an
-    empty frame writes no data file."""
+    """Write rows as CSV with a header and the frame's column order: NULL is
+    an empty unquoted field, an empty string is quoted."""
     (df.write.mode(mode).options(**CSV_OPTIONS)
-     .option("quoteAll", "false").option("escapeQuotes", "true").csv(path))
+     .option("timestampNTZFormat", WRITE_TIME_FORMAT).option("timestampFormat", WRITE_TIME_FORMAT)
+     .option("escapeQuotes", "true").csv(path))
 
 
 def _reader(spark: SparkSession, schema: StructType, mode: str):
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", mode)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", mode)
+            .option("timestampNTZFormat", READ_TIME_FORMAT).option("timestampFormat", READ_TIME_FORMAT))
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

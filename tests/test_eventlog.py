@@ -108,3 +108,48 @@ def test_every_message_is_accepted_or_rejected(spark, sf001):
 def test_traffic_matches_sql(spark, sf001, name):
     from tests.helpers import assert_matches_sql
     assert_matches_sql(getattr(lr, name)(spark, sf001), sf001, name)
+
+
+def test_published_events_parse_back_to_their_rows(spark, odd):
+    import decimal
+    msgs = lr.publish_events(spark, odd).collect()
+    rows = {}
+    for name, (topic, key) in {"behavior_events": ("shop.user.behavior", "user_id"),
+                               "order_events": ("shop.orders", "order_id"),
+                               "payment_events": ("shop.payments", "order_id")}.items():
+        for r in pq.read_table(os.path.join(odd, f"{name}.parquet")).to_pylist():
+            want = {}
+            for c, v in r.items():
+                if v is None:
+                    continue
+                if isinstance(v, dt.datetime):
+                    v = v.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+                elif isinstance(v, decimal.Decimal):
+                    v = float(v)
+                want[c] = v
+            rows.setdefault((topic, r[key]), Counter())[json.dumps(want, sort_keys=True)] += 1
+    got = {}
+    for m in msgs:
+        obj = {k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) and k in
+                   ("price", "unit_price", "order_total", "amount") else v)
+               for k, v in json.loads(m.value).items()}
+        got.setdefault((m.topic, m.key), Counter())[json.dumps(obj, sort_keys=True)] += 1
+    assert got == rows
+
+
+def test_published_alerts_parse_back(spark, sf001):
+    from cartwright.plans import event_reports as er
+    alerts = {(a.alert_id, a.alert_time): a for a in er.fraud_alerts(spark, sf001).collect()}
+    msgs = lr.publish_alerts(spark, sf001).collect()
+    assert len(msgs) == len(alerts)
+    for m in msgs:
+        obj = json.loads(m.value)
+        assert m.topic == "shop.fraud.alerts" and m.key == obj["user_id"]
+        t = dt.datetime.fromtimestamp(decimal_seconds(obj["raised_at"]), dt.timezone.utc)
+        a = alerts[(obj["alert_id"], t.replace(tzinfo=None))]
+        assert (obj["rule"], obj["severity"], obj["detail"]) == (a.rule, a.severity, a.detail)
+        assert abs(obj["amount"] - float(a.amount)) < 1e-9
+
+
+def decimal_seconds(x):
+    return round(float(x), 6)
