@@ -10,7 +10,6 @@ wrote.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,9 +73,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/cartwright/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unique folder for one run of ``job``; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark)}/cartwright/{job}-{uuid.uuid4().hex[:12]}"
