@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import bit_planes, packing, sharding
+from cartwright.llm import bit_planes, packing, sharding, simhash, vectors
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
@@ -42,3 +42,14 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", sharding.text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by 4-word shingles and at most 4 differing bits."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.withColumn("fingerprint", simhash.hex_digits(F.col("fingerprint")))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, groups and representatives of all embeddings with a cosine of 0.95 or more."""
+    return vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.95)
