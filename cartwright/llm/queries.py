@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import bit_planes, packing, sharding, simhash, vectors
+from cartwright.llm import bit_planes, language, line_quality, packing, phrases, sharding, simhash, vectors
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
-from cartwright.sources.tables import read_table
+from cartwright.sources.tables import read_table, read_tables
 
 
 def token_planes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +47,40 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by 4-word shingles and at most 4 differing bits."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
-    return found.withColumn("fingerprint", simhash.hex_digits(F.col("fingerprint")))
+    return found.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, groups and representatives of all embeddings with a cosine of 0.95 or more."""
     return vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.95)
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning: by a checksum of its doc_id, one part of ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all documents, learned from labelled ones; a quarter is held out to measure it."""
+    docs, labels = read_tables(spark, tables_dir, "documents", "labels")
+    model = line_quality.learn_quality(docs, labels.where(~held_out(4, 2)))
+    scored = docs.select("doc_id", held_out(4, 2).alias("held_out"),
+                         line_quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all documents, learned from those of known language; a third is held out to measure it."""
+    docs = read_table(spark, tables_dir, "documents")
+    learned = language.learn_languages(docs.where(~held_out(3, 1)))
+    found = docs.select("doc_id", held_out(3, 1).alias("held_out"),
+                        language.language_of(F.col("text"), learned).alias("language"))
+    return found.select("doc_id", "held_out", "language.lang_pred", "language.score")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold 10 consecutive words of a benchmark item, how many of their words, and which items."""
+    found = phrases.overlap(*read_tables(spark, tables_dir, "documents", "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

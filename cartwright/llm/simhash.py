@@ -50,12 +50,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (a 64-bit pattern as long) of ``docs`` (doc_id, text)."""
+    """doc_id, a hash of the text and its fingerprint (a 64-bit pattern as long) for ``docs`` (doc_id, text)."""
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
 def hex_digits(value: Column) -> Column:
@@ -142,10 +142,10 @@ def _links_of_files(rows: pd.DataFrame, masks: list[int], last: bool) -> tuple[p
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose fingerprints are linked by at most ``max_bits`` differing bits.
 
-    Returns doc_id, fingerprint (long) and component_id, the smallest doc_id that
-    links lead to, for every row; repeated rows come out repeated.  Texts without
-    words share fingerprint 0.  A null doc_id is never the smallest unless a
-    group has no other.
+    Returns doc_id, text_hash, fingerprint (long) and component_id, the smallest
+    doc_id that links lead to, for every row; repeated rows come out repeated.
+    Texts without words share fingerprint 0.  A null doc_id is never the smallest
+    unless a group has no other.
     """
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "simhash")
     with_fingerprint(docs, shingle_words).write.parquet(folder)
@@ -155,5 +155,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     labelled = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
                 .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = labelled.join(smallest, "root").select("fingerprint", "component_id")
-    return found.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = labelled.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return found.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The row of ``docs`` with the smallest doc_id of each group of near duplicates, with all its columns."""
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = (near_duplicates(docs, shingle_words, max_bits).groupBy("root").agg(F.min(first).alias("first"))
+            .select("first.doc_id", "first.text_hash"))
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed[key] == kept["text_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

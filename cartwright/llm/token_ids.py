@@ -38,11 +38,12 @@ class _Words(dict):
         self.tokenizer, self.needs_space = tokenizer, needs_space
         self.prefix = prefix if needs_space else ""
         self.letters, self.model, self.normalizer = _byte_letters(), tokenizer.model, tokenizer.normalizer
+        self.lowers = bool(self.normalizer) and self.normalizer.normalize_str("Ab") == "ab"
         self.one_piece = self._letters_only("Wörter") == _encode(tokenizer, self.prefix + "Wörter")
 
     def _letters_only(self, word: str) -> bytes:
         """Letters alone are never cut before the merges, so the model can take them directly."""
-        if self.normalizer:
+        if self.normalizer and not (word.isascii() and word.islower()):
             word = self.normalizer.normalize_str(word)
             if not word.isalpha():  # some capitals become a letter and a mark
                 return _encode(self.tokenizer, word)
@@ -50,7 +51,9 @@ class _Words(dict):
         return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        if self.needs_space and (not word or word != word.strip()):
+        if self.lowers and word.isascii() and not word.islower() and word.isalpha():
+            ids = self[word.lower()]
+        elif self.needs_space and (not word or word != word.strip()):
             ids = None
         elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
             ids = self[word[:-1]]
