@@ -4,7 +4,7 @@ The index holds where each word that the test texts use occurs in the corpus.
 A phrase starts from the list of its rarest word: every occurrence, moved back by
 the word's place in the phrase, is a possible start.  The starts are intersected
 with the equally moved list of the next rarest word and then with those of all
-others, so frequent words are only looked up where a phrase is likely.  Everything
+others, so frequent words are only looked up in documents where a phrase is likely.  Everything
 runs as joins and aggregations on plain columns.
 """
 
@@ -95,9 +95,11 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 10, slack: int
     rare = index.join(second.select("term").distinct(), "term", "left_semi")
     found = stored(_intersect(found.where("n_words > 1").drop("n_words"), second, rare, slack), "starts")
     two_words = terms.where("n_words = 2").select("phrase").distinct()
+    likely = stored(found.select("doc").distinct(), "likely-documents")
+    near = index.join(likely, "doc", "left_semi")
     others = terms.where("rank > 2").select("phrase", "offset", "term", (F.col("n_words") - 2).alias("wanted"))
     found = (complete.unionByName(found.join(two_words, "phrase", "left_semi"))
-             .unionByName(_intersect(found, others, index, slack)))
+             .unionByName(_intersect(found, others, near, slack)))
     return (stored(found.select("doc", "phrase", "first", "last", "moved").distinct(), "occurrences"),
             windows.join(phrases, "words").select("phrase", "item_id"))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import bit_planes, language, line_quality, packing, phrases, sharding, simhash, vectors
+from cartwright.llm import (bit_planes, interpolation, language, line_quality, packing, phrases, sharding,
+                            simhash, vectors)
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table, read_tables
@@ -84,3 +85,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of all documents under word n-grams; a fifth is held out, another fifth sets the weights."""
+    docs, fold = read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    part = (F.when(held_out(5, 1), interpolation.OTHER).when(fold == 0, interpolation.TUNE)
+            .otherwise(interpolation.LEARN))
+    found = interpolation.score_texts(docs, part)
+    return found.select("doc_id", held_out(5, 1).alias("held_out"), *found.columns[1:])
