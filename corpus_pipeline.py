@@ -40,7 +40,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no 10 consecutive words with a benchmark item."""
     found, _ = phrases.find_phrases(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    hit = found.select("doc").distinct()
+    path = f"{work_folder(spark, 'contaminated')}/documents"
+    found.select("doc").distinct().write.parquet(path)
+    hit = spark.read.parquet(path)  # few documents: written, their size lets Spark choose the join
     return docs.join(hit, phrases.document_key(docs["doc_id"], docs["text"]) == hit["doc"], "left_anti")
 
 
