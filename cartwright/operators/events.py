@@ -116,10 +116,9 @@ def validate_events(behavior: DataFrame, orders: DataFrame, payments: DataFrame)
         ("fraud", "order_events", orders, _first_missing(FRAUD_ORDER_FIELDS)),
     ]
     parts = [
-        distinct_events(df).select(F.lit(group).alias("consumer_group"),
-                                   F.lit(table).alias("source_table"),
-                                   "event_id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        distinct_events(df.where(reason.isNotNull()))
+        .select(F.lit(group).alias("consumer_group"), F.lit(table).alias("source_table"),
+                "event_id", reason.alias("reason"))
         for group, table, df, reason in checks
     ]
     return reduce(DataFrame.unionByName, parts)

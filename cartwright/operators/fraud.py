@@ -55,13 +55,12 @@ def fraud_alerts(payments: DataFrame, large_amount: float = LARGE_AMOUNT,
               .when(low, F.concat(F.lit("payment failed via "),
                                   F.coalesce(F.col("payment_method"), F.lit("unknown")))))
     statuses = list(FRAUD_CHECKED_STATUSES) + (["failed"] if failed_payment_rule else [])
-    candidates = distinct_events(payments.where(status.isin(*statuses)))
+    candidates = distinct_events(payments.where(status.isin(*statuses) & rule.isNotNull()))
     return (candidates
             .select(F.concat(F.lit("alert-"), F.col("payment_id")).alias("alert_id"),
                     F.col("timestamp").alias("alert_time"), rule.alias("rule"),
                     severity.alias("severity"), "user_id", "payment_id", "order_id", "amount",
-                    detail.alias("detail"), *(["event_id"] if keep_event_id else []))
-            .where(F.col("rule").isNotNull()))
+                    detail.alias("detail"), *(["event_id"] if keep_event_id else [])))
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

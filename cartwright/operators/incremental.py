@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def high_water_mark(target: DataFrame | None, column: str):
+def high_water_mark(target: DataFrame | None, column: str) -> str | None:
+    """The largest value as text: unlike a Python datetime, it has no zone of the driver's."""
     if target is None:
         return None
-    return target.agg(F.max(column)).first()[0]
+    return target.agg(F.max(column).cast("string")).first()[0]
 
 
 def rows_after_high_water(target: DataFrame | None, load: DataFrame, column: str) -> DataFrame:
     """Rows of ``load`` strictly newer than the target's newest ``column``."""
     mark = high_water_mark(target, column)
-    return load if mark is None else load.where(F.col(column) > F.lit(mark))
+    return load if mark is None else load.where(F.col(column) > F.lit(mark).cast(target.schema[column].dataType))
 
 
 def merge_by_key(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:

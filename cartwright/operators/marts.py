@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.fraud import latest_per_key
-from cartwright.operators.joins import join_lookup
 from cartwright.operators.ordering import top_k
 from cartwright.schemas import MARKETPLACE_RAW, MONEY
 
@@ -79,17 +78,15 @@ def fct_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def dim_products_translated(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their English category (exact match) and sizes."""
-    joined = join_lookup(products, translation, "product_category_name")
+    joined = products.join(translation, "product_category_name", "left")
     return joined.select("product_id", "product_category_name_english", "product_weight_g",
                          "product_length_cm", "product_height_cm", "product_width_cm")
 
 
 def fct_products(products: DataFrame, seed: DataFrame) -> DataFrame:
     """Products with their original category and the seed's English name."""
-    joined = join_lookup(products.select("product_id", "product_category_name"),
-                         seed.select("product_category_name",
-                                     F.col("product_category_name_english").alias("category_name_en")),
-                         "product_category_name")
+    names = seed.select("product_category_name", F.col("product_category_name_english").alias("category_name_en"))
+    joined = products.select("product_id", "product_category_name").join(names, "product_category_name", "left")
     return joined.select("product_id", "product_category_name", "category_name_en")
 
 
@@ -134,8 +131,7 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 def order_categories(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Distinct (order, English category) pairs; NULL, unmatched or missing
     products give ``unknown``."""
-    cats = join_lookup(products.select("product_id", "product_category_name"), translation,
-                       "product_category_name")
+    cats = products.select("product_id", "product_category_name").join(translation, "product_category_name", "left")
     joined = items.select("order_id", "product_id").join(
         cats.select("product_id", "product_category_name_english"), "product_id", "left")
     return joined.select("order_id", F.coalesce("product_category_name_english", F.lit(UNKNOWN))
@@ -160,7 +156,7 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     everything = Window.partitionBy()  # over the handful of payment types only
     return per_type.select(
         "payment_type", "payments", "orders", F.col("value").cast(MONEY).alias("value"),
-        F.try_divide(F.col("value") * 100, F.sum("value").over(everything)).cast("double").alias("share"),
+        F.try_divide(F.col("value").cast("double") * 100, F.sum("value").over(everything).cast("double")).alias("share"),
         "avg_installments")
 
 

@@ -153,7 +153,7 @@ def current_window_snapshot(spark: SparkSession, tables_dir: str, window: str =
     latest event).  The window start is collected as a single value and
     becomes a literal filter, so only that window's rows are summarised."""
     behavior, orders = _t(spark, tables_dir, "behavior_events"), _t(spark, tables_dir, "order_events")
-    start = reports.open_window(behavior, orders, window).first()[0]
+    start = reports.open_window(behavior, orders, window).select(F.col("window_start").cast("string")).first()[0]
     if start is None:
         return s.analytics_summary(behavior.limit(0), orders.limit(0), window)
     lo = F.lit(start).cast("timestamp")

@@ -18,6 +18,7 @@ over the events received until then, one at month end over all events.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,12 @@ STAGING = {"fct_analytics": ("raw_analytics", stg_analytics),
 
 # ---------------------------------------------------------------- one run
 
+#: The facts that each relation is made from.
+FACTS_OF = {"fct_analytics": {"fct_analytics"}, "fct_fraud": {"fct_fraud"}, "fct_inventory": {"fct_inventory"},
+            "dim_users": {"fct_fraud"}, "snapshot_users": {"fct_fraud"}, "dim_warehouses": {"fct_inventory"},
+            "dim_products_observed": {"fct_analytics", "fct_inventory"}, "quality_report": set(STAGING)}
+
+
 class EventWarehouse:
     """The warehouse's tables under one folder."""
 
@@ -99,30 +106,43 @@ class EventWarehouse:
     def read(self, name: str) -> DataFrame | None:
         return self.table(name).read()
 
-    def run(self, behavior: DataFrame, orders: DataFrame, payments: DataFrame, run: Run) -> dict:
+    def run(self, behavior: DataFrame, orders: DataFrame, payments: DataFrame, run: Run,
+            relations: Iterable[str] = tuple(FACTS_OF), full_refresh: bool = False) -> dict:
+        """Load the events into ``relations`` and what they are made from.
+
+        ``full_refresh`` rebuilds the facts from this load instead of merging it
+        into them; needed when windows were summarised anew.  The staged rows are
+        registered as the views stg_analytics, stg_fraud and stg_inventory."""
+        wanted = set(relations)
         if run.events_before is not None:
             cut = F.col("timestamp") < F.lit(run.events_before).cast("timestamp")
             behavior, orders, payments = behavior.where(cut), orders.where(cut), payments.where(cut)
-        loaded = {name: self.table(name).replace(rows)
-                  for name, rows in export_rows(behavior, orders, payments, self.width).items()}
+        exports = export_rows(behavior, orders, payments, self.width)
         facts = {}
-        for fact, (raw_name, stage) in STAGING.items():
+        for fact in sorted(set().union(*(FACTS_OF[name] for name in wanted))):
+            raw_name, stage = STAGING[fact]
             key, mark = FACT_KEYS[fact]
-            staged = stage(loaded[raw_name])
-            merged = incremental.incremental_merge(self.read(fact), staged, key, mark)
-            facts[fact] = self.table(fact).replace(merged)
-        dims = {
-            "dim_users": reports.dim_users(facts["fct_fraud"]),
-            "dim_warehouses": reports.dim_warehouses(facts["fct_inventory"]),
-            "dim_products_observed": reports.dim_products_observed(facts["fct_analytics"],
-                                                                   facts["fct_inventory"]),
+            staged = stage(self.table(raw_name).replace(exports[raw_name]))
+            staged.createOrReplaceTempView(fact.replace("fct_", "stg_"))
+            target = None if full_refresh else self.read(fact)
+            facts[fact] = self.table(fact).replace(incremental.incremental_merge(target, staged, key, mark))
+        makers = {
+            "dim_users": lambda: reports.dim_users(facts["fct_fraud"]),
+            "dim_warehouses": lambda: reports.dim_warehouses(facts["fct_inventory"]),
+            "dim_products_observed": lambda: reports.dim_products_observed(facts["fct_analytics"],
+                                                                           facts["fct_inventory"]),
         }
-        dims = {name: self.table(name).replace(df) for name, df in dims.items()}
-        snap = history.snapshot(self.read("snapshot_users"), dims["dim_users"], "user_id",
-                                ["user_id"], run.run_at)
-        snapshot_users = self.table("snapshot_users").replace(snap)
-        relations = {**facts, **dims, "snapshot_users": snapshot_users}
-        self.table("quality_report").replace(self.quality_report(relations))
+        if "quality_report" in wanted:
+            wanted |= set(makers)
+        if "snapshot_users" in wanted:
+            wanted.add("dim_users")
+        dims = {name: self.table(name).replace(make()) for name, make in makers.items() if name in wanted}
+        if "snapshot_users" in wanted:
+            snap = history.snapshot(self.read("snapshot_users"), dims["dim_users"], "user_id",
+                                    ["user_id"], run.run_at)
+            self.table("snapshot_users").replace(snap)
+        if "quality_report" in wanted:
+            self.table("quality_report").replace(self.quality_report({**facts, **dims}))
         return self.state()
 
     def state(self) -> dict[str, DataFrame]:
@@ -146,32 +166,21 @@ class EventWarehouse:
                                       [("dim_users", "user_id", rel["dim_users"])])
 
 
-_BUILT: dict[tuple, dict[str, DataFrame]] = {}
-_ROOTS: dict[tuple, str] = {}
-
-
-def event_warehouse(spark: SparkSession, tables_dir: str, runs=MONTH_REPLAY,
-                    width: str = DEFAULT_WINDOW) -> dict[str, DataFrame]:
-    """Build the warehouse with the given runs; the tables after the last.
-
-    Within one application, a build over the same tables and runs is reused."""
-    key = (spark.sparkContext.applicationId, tables_dir, tuple(runs), width)
-    if key not in _BUILT:
-        wh = EventWarehouse(spark, work_folder(spark, "event-warehouse"), width)
-        _ROOTS[key] = wh.root
-        behavior, orders, payments = (read_table(spark, tables_dir, n) for n in
-                                      ("behavior_events", "order_events", "payment_events"))
-        for run in runs:
-            state = wh.run(behavior, orders, payments, run)
-        _BUILT[key] = state
-    return _BUILT[key]
+def build_warehouse(spark: SparkSession, tables_dir: str, relations: Iterable[str] = tuple(FACTS_OF),
+                    runs=MONTH_REPLAY, width: str = DEFAULT_WINDOW) -> EventWarehouse:
+    """A new warehouse holding ``relations`` after the given runs."""
+    warehouse = EventWarehouse(spark, work_folder(spark, "event-warehouse"), width)
+    tables = [read_table(spark, tables_dir, name) for name in ("behavior_events", "order_events", "payment_events")]
+    for run in runs:
+        warehouse.run(*tables, run, relations)
+    return warehouse
 
 
 # ---------------------------------------------------------------- jobs
 
 def _relation(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return event_warehouse(spark, tables_dir)[name]
+        return build_warehouse(spark, tables_dir, [name]).read(name)
     job.__name__ = name
     job.__doc__ = f"The warehouse's {name} after the month's two runs."
     return job
@@ -189,13 +198,13 @@ quality_report = _relation("quality_report")
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing the declared not-null tests, after the month's runs."""
-    rel = event_warehouse(spark, tables_dir)
+    rel = build_warehouse(spark, tables_dir).state()
     return quality.not_null_failures(EventWarehouse.not_null_tests(rel))
 
 
 def event_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count per relation after the month's runs."""
-    rel = event_warehouse(spark, tables_dir)
+    rel = build_warehouse(spark, tables_dir).state()
     names = ("fct_analytics", "fct_fraud", "fct_inventory", "dim_users", "dim_warehouses",
              "dim_products_observed", "snapshot_users")
     counts = [rel[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("relation"), "rows")
@@ -241,12 +250,10 @@ def top_cancelled_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exported summary dataset: rows its latest export cycle added
     (newer than everything exported before) and rows exported in total."""
-    event_warehouse(spark, tables_dir)
-    key = next(k for k in _BUILT if k[0] == spark.sparkContext.applicationId and k[1] == tables_dir)
-    wh_root = _ROOTS[key]
+    warehouse = build_warehouse(spark, tables_dir, STAGING)
     parts = []
     for name in ("raw_analytics", "raw_inventory", "raw_fraud"):
-        table = VersionedTable(spark, f"{wh_root}/{name}")
+        table = warehouse.table(name)
         versions = table.versions()
         latest = spark.read.parquet(table.path(versions[-1]))
         previous = spark.read.parquet(table.path(versions[-2])) if len(versions) > 1 else None

@@ -27,7 +27,10 @@ def decode_payment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return eventlog.dead_letters(_log(spark, tables_dir))
+    """Write what the consumer groups reject to a table of its own; returns the table."""
+    path = f"{work_folder(spark, 'dead-letters')}/dead_letters"
+    eventlog.dead_letters(_log(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def consumer_health(spark: SparkSession, tables_dir: str) -> DataFrame:

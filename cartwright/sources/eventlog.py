@@ -32,6 +32,10 @@ SUBSCRIBED = (BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC)
 DESERIALIZATION_ERROR = "Deserialization error"
 PROCESSING_ERROR = "Processing error"
 
+# An array of the message and this mark parses only if the message is one whole JSON value.
+END_OF_VALUE = "end of value"
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z$"
+
 # JSON type each field must have on the wire.
 TEXT, NUMBER, INTEGER, TIME = "text", "number", "integer", "time"
 FIELD_KINDS = {
@@ -109,17 +113,22 @@ def _typed(name: str) -> Column:
         exact = F.try_variant_get(F.col("_json"), f"$.{name}", "decimal(38,10)")
         return F.bround(exact, 2).cast(MONEY)
     text = F.try_variant_get(F.col("_json"), f"$.{name}", "string")
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(EVENT_TIME), text.try_cast("timestamp"))
 
 
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the parse state of each message: ``_bytes`` (NULL for a NULL
     value), ``_utf8``, ``_json`` (VARIANT or NULL), ``_object`` and
     ``_ok_<field>`` flags, and the payload text for dead letters."""
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
     text = F.col("value").cast("string")
     parsed = (log.withColumn("_bytes", F.length("value"))
               .withColumn("_utf8", F.is_valid_utf8(text))
-              .withColumn("_json", F.when(F.col("_utf8") & (F.col("_bytes") > 0), F.try_parse_json(text))))
+              .withColumn("_array", F.when(F.col("_utf8") & (F.col("_bytes") > 0), F.try_parse_json(
+                  F.concat(F.lit("["), text, F.lit(f', "{END_OF_VALUE}"]')))))
+              .withColumn("_json", F.when(
+                  F.try_variant_get("_array", "$[1]", "string") == END_OF_VALUE,
+                  F.variant_get("_array", "$[0]", "variant"))).drop("_array"))
     parsed = parsed.withColumn("_object", F.coalesce(
         F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)))
     return parsed.select("*", *[_kind_ok(f).alias(f"_ok_{f}") for f in FIELD_KINDS])
@@ -162,15 +171,15 @@ def dead_letters(log: DataFrame, needs: dict[str, dict[str, Need]] | None = None
     three consumer groups; ``{"ingest": INGEST_NEEDS}`` for landing)."""
     needs = CONSUMER_NEEDS if needs is None else needs
     parsed = parse_log(log.where(F.col("topic").isin(*SUBSCRIBED)))
-    parts = []
-    for group, topics in needs.items():
-        for topic, need in topics.items():
-            parts.append(parsed.where(F.col("topic") == topic).select(
-                F.lit(group).alias("consumer_group"), F.col("topic").alias("source_topic"),
-                F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                F.col("timestamp").alias("failed_at"), _error(need).alias("error"),
-                _payload().alias("original_message")))
-    return reduce(DataFrame.unionByName, parts).where(F.col("error").isNotNull())
+    rejections = F.array(*[
+        F.when((F.col("topic") == topic) & _error(need).isNotNull(),
+               F.struct(F.lit(group).alias("consumer_group"), _error(need).alias("error")))
+        for group, topics in needs.items() for topic, need in topics.items()])
+    rows = parsed.withColumn("_rejection", F.explode(F.array_compact(rejections)))
+    return rows.select(
+        "_rejection.consumer_group", F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.col("timestamp").alias("failed_at"), "_rejection.error", _payload().alias("original_message"))
 
 
 def consumer_health(log: DataFrame) -> DataFrame:

@@ -53,4 +53,4 @@ def write_messages(messages: DataFrame, path: str | None = None, bootstrap_serve
     keyed = messages.withColumn(
         "partition", F.when(F.col("key").isNull(), F.lit(0))
         .otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int"))
-    keyed.repartition("topic", "partition").write.mode("append").partitionBy("topic", "partition").parquet(path)
+    keyed.write.mode("append").partitionBy("topic", "partition").parquet(path)

@@ -23,7 +23,8 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
+    def versions(self, unfinished: bool = False) -> list[int]:
+        """The versions present, oldest first; those a crash left half written only on request."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -31,8 +32,8 @@ class VersionedTable:
         done = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
+            if name.startswith("v=") and (unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS"))):
                 done.append(int(name[2:]))
         return sorted(done)
 
@@ -55,7 +56,7 @@ class VersionedTable:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it read back."""
-        version = (self.current_version() or 0) + 1
+        version = max(self.versions(unfinished=True), default=0) + 1
         df.write.mode("errorifexists").parquet(self.path(version))
         return self.spark.read.parquet(self.path(version))
 

@@ -1,9 +1,9 @@
 """Streaming jobs over the event tables and the message log.
 
 Each job reads its inputs as streams, processes everything available (a
-bounded replay, ``availableNow``), finishes the windows still open and
-returns its output table read back.  The same handlers run unchanged under a
-processing-time trigger in a long-running query.  Every job keeps its
+bounded replay, ``availableNow``), summarises the windows that changed and
+returns its output table read back.  ``run_continuously`` with
+``WindowedLanding.process`` does the same every minute in a long-running query.  Every job keeps its
 checkpoint and tables under one folder; passing the same folder again
 resumes from the checkpoint.
 """
@@ -27,8 +27,6 @@ from cartwright.sources.tables import table_path
 from cartwright.streaming.landing import WindowedLanding, read_if_exists, run_available, write_batch
 from cartwright.streaming.sources import EVENT_SCHEMAS, read_event_stream, read_topics, tagged_union
 
-DEFAULT_LATENESS = "3 days"
-
 BEHAVIOR_COLUMNS = {"event_id": "string", "timestamp": "timestamp", "user_id": "string",
                     "action": "string", "product_id": "string", "category": "string",
                     "device": "string", "country": "string"}
@@ -46,19 +44,16 @@ def _of(landed: DataFrame, source: str) -> DataFrame:
     return landed.where(F.col("source") == source)
 
 
-def _csv_exporter(folder: str):
-    def on_emit(rows: DataFrame, batch: str) -> None:
-        export_csv(rows.orderBy("window_start"), f"{folder}/batch={batch}")
-    return on_emit
+def _export_rows(rows: DataFrame, path: str) -> None:
+    export_csv(rows.orderBy("window_start"), path, mode="overwrite")
 
 
 # ---------------------------------------------------------------- window exports
 
 def stream_analytics_export(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
-                            lateness: str = DEFAULT_LATENESS, root: str | None = None,
-                            files_per_trigger: int | None = None) -> DataFrame:
-    """Stream behaviour and order events into analytics summary rows, each
-    window appended once, and export them as CSV."""
+                            root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour and order events into analytics summary rows, one
+    current row per window, and export them as CSV."""
     root = root or work_folder(spark, "analytics-export")
     columns = {**BEHAVIOR_COLUMNS, **ORDER_COLUMNS}
     stream = tagged_union(_streams(spark, tables_dir, ["behavior_events", "order_events"],
@@ -67,23 +62,21 @@ def stream_analytics_export(spark: SparkSession, tables_dir: str, width: str = D
     def summarize(landed: DataFrame) -> DataFrame:
         return summaries.analytics_summary(_of(landed, "behavior_events"), _of(landed, "order_events"), width)
 
-    landing = WindowedLanding(spark, root, width, lateness, summarize, _csv_exporter(f"{root}/csv"))
-    run_available(stream, f"{root}/checkpoint", landing.process)
-    landing.finish()
+    landing = WindowedLanding(spark, root, width, summarize, _export_rows)
+    run_available(stream, f"{root}/checkpoint", landing.land)
+    landing.emit()
     return landing.rows()
 
 
 def stream_inventory_export(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
-                            lateness: str = DEFAULT_LATENESS, root: str | None = None,
-                            files_per_trigger: int | None = None) -> DataFrame:
-    """Stream order events into inventory summary rows, each window once."""
+                            root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream order events into inventory summary rows, one per window."""
     root = root or work_folder(spark, "inventory-export")
     stream = tagged_union(_streams(spark, tables_dir, ["order_events"], files_per_trigger), ORDER_COLUMNS)
-    landing = WindowedLanding(spark, root, width, lateness,
-                              lambda landed: summaries.inventory_summary(landed, width),
-                              _csv_exporter(f"{root}/csv"))
-    run_available(stream, f"{root}/checkpoint", landing.process)
-    landing.finish()
+    landing = WindowedLanding(spark, root, width, lambda landed: summaries.inventory_summary(landed, width),
+                              _export_rows)
+    run_available(stream, f"{root}/checkpoint", landing.land)
+    landing.emit()
     return landing.rows()
 
 
@@ -123,7 +116,7 @@ def stream_fraud_alerts(spark: SparkSession, tables_dir: str, root: str | None =
     root = root or work_folder(spark, "fraud-alerts")
     stream = tagged_union(_streams(spark, tables_dir, ["payment_events"], files_per_trigger),
                           PAYMENT_COLUMNS)
-    landing = WindowedLanding(spark, root, DEFAULT_WINDOW, DEFAULT_LATENESS, lambda df: df)
+    landing = WindowedLanding(spark, root, DEFAULT_WINDOW, lambda df: df)
     publisher = AlertPublisher(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +127,7 @@ def stream_fraud_alerts(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
-                         lateness: str = DEFAULT_LATENESS, root: str | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The fraud monitor as one stream: alerts published as payments arrive,
     rejected payments to the dead-letter table, one report row per window."""
     root = root or work_folder(spark, "fraud-monitor")
@@ -148,7 +140,7 @@ def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFA
         return fr.fraud_window_summary(payments, _of(landed, "order_events"),
                                        fr.fraud_alerts(payments), width)
 
-    landing = WindowedLanding(spark, root, width, lateness, summarize)
+    landing = WindowedLanding(spark, root, width, summarize)
     publisher = AlertPublisher(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -161,10 +153,9 @@ def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFA
             F.col("timestamp").alias("failed_at"), F.lit(eventlog.PROCESSING_ERROR).alias("error"),
             F.to_json(F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])).alias("original_message"))
         write_batch(rejected, f"{root}/dead_letters", batch_id)
-        landing.emit(batch_id)
 
     run_available(stream, f"{root}/checkpoint", handle)
-    landing.finish()
+    landing.emit()
     return landing.rows()
 
 

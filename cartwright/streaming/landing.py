@@ -1,21 +1,21 @@
-"""Exactly-once landing of a stream and once-only emission of window rows.
+"""Exactly-once landing of a stream and window rows that include every event.
 
 Each micro-batch (``foreachBatch``) is
 
 1. de-duplicated by ``(source, event_id)`` inside the batch and against the
    events already landed on the same UTC days (replays are exact copies, so
    they fall on the same day, and only those day partitions are read);
-2. appended to the landed table under its own ``batch_id`` partition with
+2. written to the landed table under its own ``batch_id`` partition with
    dynamic partition overwrite, so a retried batch replaces what it wrote
-   and the anti-join ignores its own partition;
-3. followed by the emission of every window that is now closed and was not
-   emitted before, also under the batch's own partition.
-
-A window is closed when its end is at least ``lateness`` before the newest
-event time landed, or when the bounded input is exhausted (``finish``).
-Nothing is dropped as late: a late event is landed whatever its position,
-and a window is written once.  The checkpoint records which input files each
-batch consumed, so a restart neither loses nor repeats input.
+   and the anti-join ignores its own partition.
+
+An emission then summarises the windows that events landed since the last
+emission belong to, whole, under the id of the newest batch it covers.  A
+window that late events changed gets a new row; the newest row of a window
+counts and the older ones stay for audits.  No event is dropped as late.  A
+bounded replay emits once, when its input is exhausted; a continuous query
+after every batch.  Emitted rows are never overwritten, and an export that a
+crash cut off is repeated from them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.windows import utc_day, width_seconds, window_start
+from cartwright.functions.windows import utc_day, window_start
 from cartwright.sources.versioned import path_exists
 
 
@@ -51,70 +51,75 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class WindowedLanding:
-    """Land a stream of events and emit each closed window's row once.
+    """Land a stream of events and keep one current row per window.
 
-    ``summarize(events)`` turns landed events (a batch DataFrame) into one
-    row per ``window_start``."""
+    ``summarize(events)`` turns all events of some windows (a batch DataFrame)
+    into one row per ``window_start``; ``export(rows, path)`` is called with the
+    rows of every emission."""
 
-    def __init__(self, spark: SparkSession, root: str, width: str, lateness: str,
+    def __init__(self, spark: SparkSession, root: str, width: str,
                  summarize: Callable[[DataFrame], DataFrame],
-                 on_emit: Callable[[DataFrame, str], None] | None = None):
+                 export: Callable[[DataFrame, str], None] | None = None):
         self.spark, self.root, self.width = spark, root.rstrip("/"), width
-        self.lateness_s = width_seconds(lateness)
-        self.summarize, self.on_emit = summarize, on_emit
+        self.summarize, self.export = summarize, export
         self.landed_path = f"{self.root}/landed"
         self.rows_path = f"{self.root}/rows"
 
-    # -------------------------------------------------------------- landing
-    def land(self, batch: DataFrame, batch_id) -> DataFrame:
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new events; returns them read back."""
         fresh = (batch.dropDuplicates(["source", "event_id"])
                  .withColumn("day", utc_day("timestamp")))
         landed = read_if_exists(self.spark, self.landed_path)
         if landed is not None:
             days = [r[0] for r in fresh.select("day").distinct().collect()]  # a handful of days
-            seen = (landed.where(F.col("day").isin(days) & (F.col("batch_id") != str(batch_id)))
+            seen = (landed.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
                     .select("source", "event_id"))
             fresh = fresh.join(seen, ["source", "event_id"], "left_anti")
         write_batch(fresh, self.landed_path, batch_id, "day")
-        return fresh
-
-    # -------------------------------------------------------------- emission
-    def emit(self, batch_id, final: bool = False) -> None:
-        landed = read_if_exists(self.spark, self.landed_path)
-        if landed is None:
-            return
-        landed = landed.drop("batch_id", "day")
-        windows = landed.select(window_start("timestamp", self.width).alias("window_start"))
-        emitted = read_if_exists(self.spark, self.rows_path)
-        if emitted is not None:
-            windows = windows.join(emitted.select("window_start"), "window_start", "left_anti")
-        if not final:
-            newest = landed.agg(F.max("timestamp")).first()[0]
-            if newest is None:
-                return
-            limit = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {self.lateness_s} SECONDS")
-            windows = windows.where(F.col("window_start") + F.expr(f"INTERVAL {self.width}") <= limit)
-        pending = [r[0] for r in windows.distinct().collect()]  # closed windows: one value each
-        if not pending:
+        stored = read_if_exists(self.spark, self.landed_path)
+        return fresh.limit(0) if stored is None else stored.where(F.col("batch_id") == batch_id).drop("batch_id", "day")
+
+    def _newest_batch(self, path: str) -> int:
+        table = read_if_exists(self.spark, path)
+        return -1 if table is None else table.agg(F.max(F.col("batch_id").cast("long"))).first()[0]
+
+    def emit(self) -> None:
+        """Write the current row of every window that changed, then export what is not exported yet."""
+        newest, emitted = self._newest_batch(self.landed_path), self._newest_batch(self.rows_path)
+        if newest > emitted:
+            landed = read_if_exists(self.spark, self.landed_path).withColumn(
+                "event_window", window_start("timestamp", self.width))
+            changed = landed.where(F.col("batch_id") > emitted).select("event_window").distinct()
+            events = landed.join(changed, "event_window", "left_semi").drop("event_window", "batch_id", "day")
+            write_batch(self.summarize(events), self.rows_path, newest)
+        if self.export is not None:
+            self._export_rest()
+
+    def _export_rest(self) -> None:
+        rows = read_if_exists(self.spark, self.rows_path)
+        if rows is None:
             return
-        in_pending = window_start("timestamp", self.width).isin(pending)
-        rows = self.summarize(landed.where(in_pending))
-        write_batch(rows, self.rows_path, batch_id)
-        if self.on_emit is not None:
-            self.on_emit(self.spark.read.parquet(self.rows_path).where(F.col("batch_id") == str(batch_id))
-                         .drop("batch_id"), str(batch_id))
+        for (batch,) in rows.select("batch_id").distinct().orderBy("batch_id").collect():  # one for each emission
+            path = f"{self.root}/csv/batch={batch}"
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                self.export(rows.where(F.col("batch_id") == batch).drop("batch_id"), path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one batch of a continuous query."""
         self.land(batch, batch_id)
-        self.emit(batch_id)
+        self.emit()
 
-    def finish(self) -> None:
-        """Input exhausted: emit every window not emitted yet."""
-        self.emit("final", final=True)
+    def history(self) -> DataFrame | None:
+        """Every row ever emitted, with the batch_id up to which it counts events."""
+        return read_if_exists(self.spark, self.rows_path)
 
     def rows(self) -> DataFrame | None:
-        out = read_if_exists(self.spark, self.rows_path)
-        return None if out is None else out.drop("batch_id")
+        """The current row of each window."""
+        every = self.history()
+        if every is None:
+            return None
+        newest = every.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+        return every.join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]):
@@ -123,3 +128,10 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
+
+
+def run_continuously(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
+                     every: str = "60 seconds"):
+    """Start a query that handles new input at a fixed interval until it is stopped."""
+    return (stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())

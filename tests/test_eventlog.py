@@ -153,3 +153,29 @@ def test_published_alerts_parse_back(spark, sf001):
 
 def decimal_seconds(x):
     return round(float(x), 6)
+
+
+def test_one_whole_json_object_with_a_full_time_is_accepted(spark):
+    """Hand-written messages, made up for this test."""
+    body = '"status": "placed", "event_id": "e"'
+    messages = {
+        f'{{"timestamp": "2026-03-01T10:00:00Z", {body}}}': None,
+        f'{{"timestamp": "2026-03-01T10:00:00Z", {body}, "status": "packed"}}': None,
+        f'{{"timestamp": "2026-03-01T10:00:00Z", {body}}} x': eventlog.DESERIALIZATION_ERROR,
+        f'{{"timestamp": "2026-03-01T10:00:00Z", {body}}}, {{}}': eventlog.DESERIALIZATION_ERROR,
+        f'{{"timestamp": "2026-03-01T10:00:00Z", {body}}}] x': eventlog.DESERIALIZATION_ERROR,
+        f'{{"timestamp": "2026", {body}}}': eventlog.PROCESSING_ERROR,
+        f'{{"timestamp": "12:00", {body}}}': eventlog.PROCESSING_ERROR,
+        f'{{"timestamp": "2026-03-01T10:00:00", {body}}}': eventlog.PROCESSING_ERROR,
+        "[1]": eventlog.PROCESSING_ERROR,
+    }
+    log = spark.createDataFrame(
+        [(None, value.encode(), eventlog.ORDERS_TOPIC, 0, at, dt.datetime(2026, 3, 1)) for at, value in enumerate(messages)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    needs = {"fraud": {eventlog.ORDERS_TOPIC: eventlog.CONSUMER_NEEDS["fraud"][eventlog.ORDERS_TOPIC]}}
+    found = {row["source_offset"]: row["error"] for row in eventlog.dead_letters(log, needs).collect()}
+    assert {value: found.get(at) for at, value in enumerate(messages)} == messages
+    health = {row["consumer_group"]: row for row in eventlog.consumer_health(log).collect()}
+    assert (health["fraud"]["processed"], health["fraud"]["rejected"]) == (2, 7)
+    lags = eventlog.late_arrivals(log).first()
+    assert lags["messages"] == 2 and lags["over_1m"] == 0

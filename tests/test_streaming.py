@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.plans import event_reports as er
 from cartwright.session import work_folder
@@ -39,3 +40,47 @@ def test_ingest_counts_every_message_once(spark, odd):
         assert row.messages == expected[topic] == row.accepted + row.rejected
         assert again[topic] == row
     assert "shop.fraud.alerts" not in first
+
+
+@pytest.fixture
+def split_tables(spark, odd, tmp_path):
+    """The event tables as folders of several files; the last one is held back until ``add_rest`` is called."""
+    names = ("behavior_events", "order_events", "payment_events")
+    parts = {name: spark.read.parquet(f"{odd}/{name}.parquet").repartition(4, "event_id").cache() for name in names}
+    for name, rows in parts.items():
+        numbered = rows.withColumn("file", F.spark_partition_id())
+        for number in range(3):
+            numbered.where(F.col("file") == number).drop("file").coalesce(1).write.mode("append").parquet(
+                f"{tmp_path}/{name}.parquet")
+
+    def add_rest():
+        for name, rows in parts.items():
+            rows.withColumn("file", F.spark_partition_id()).where("file = 3").drop("file").coalesce(1).write.mode(
+                "append").parquet(f"{tmp_path}/{name}.parquet")
+
+    return str(tmp_path), add_rest
+
+
+@pytest.mark.parametrize("stream, batch", [("stream_analytics_export", "analytics_summary"),
+                                           ("stream_fraud_monitor", "fraud_window_summary")])
+def test_files_in_any_order_and_later_ones_count_in_every_window(spark, split_tables, stream, batch):
+    tables, add_rest = split_tables
+    root = work_folder(spark, f"test-files-{stream}")
+    run = getattr(jobs, stream)
+    _same(run(spark, tables, root=root, files_per_trigger=1), getattr(er, batch)(spark, tables))
+    add_rest()
+    _same(run(spark, tables, root=root, files_per_trigger=1), getattr(er, batch)(spark, tables))
+
+
+def test_an_export_cut_off_by_a_crash_is_repeated(spark, odd, monkeypatch):
+    root = work_folder(spark, "test-crash")
+
+    def crash(*_, **__):
+        raise RuntimeError("lost the export")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "export_csv", crash)
+        with pytest.raises(RuntimeError):
+            jobs.stream_inventory_export(spark, odd, root=root)
+    rows = jobs.stream_inventory_export(spark, odd, root=root)
+    assert spark.read.option("header", True).csv(f"{root}/csv/*").count() == rows.count() > 0
