@@ -55,7 +55,7 @@ class _Words(dict):
             ids = self[word.lower()]
         elif self.needs_space and (not word or word != word.strip()):
             ids = None
-        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        elif word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
             ids = self[word[:-1]]
             ids = ids and ids + _encode(self.tokenizer, word[-1])
         elif self.one_piece and word.isalpha():
