@@ -24,6 +24,21 @@ def test_event_jobs(spark, request, folder, name):
     assert_matches_sql(getattr(er, name)(spark, tables_dir), tables_dir, name)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_build_for_each_folder():
+    """The jobs build their own warehouse each time; here they all read one complete build."""
+    build, built = ew.build_warehouse, {}
+
+    def build_once(spark, tables_dir, *_):
+        if tables_dir not in built:
+            built[tables_dir] = build(spark, tables_dir)
+        return built[tables_dir]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ew, "build_warehouse", build_once)
+        yield
+
+
 @pytest.mark.parametrize("name", WAREHOUSE_JOBS)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_warehouse_jobs(spark, request, folder, name):
