@@ -147,3 +147,24 @@ def alert_messages(alerts: DataFrame, topic: str = "shop.fraud.alerts") -> DataF
         "order_id", "amount", "detail"))
     return alerts.select(F.lit(topic).alias("topic"), F.col("user_id").alias("key"),
                          value.alias("value"))
+
+
+def alert_lifecycle(payments: DataFrame, fct_fraud: DataFrame) -> DataFrame:
+    """Per payment, its alerts from initiated and from success events, and the one that the fraud fact kept.
+
+    ``replaced`` tells whether the fact's alert took the place of an earlier one."""
+    alerts = [fraud_alerts(payments.where(F.col("status") == status)).withColumn("status", F.lit(status))
+              for status in FRAUD_CHECKED_STATUSES]
+    newest = F.struct("alert_time", "rule", "amount", "detail", "user_id", "order_id", "severity")
+    found = alerts[0].unionByName(alerts[1]).groupBy("payment_id").agg(
+        *[f for status in FRAUD_CHECKED_STATUSES for f in (
+            F.count_if(F.col("status") == status).alias(f"{status}_alerts"),
+            F.max(F.when(F.col("status") == status, newest)).alias(status))],
+        F.min("alert_time").alias("first_time"))
+    fact = fct_fraud.select("payment_id", F.col("alert_time").cast("timestamp").alias("fact_time"),
+                            F.col("severity").alias("fact_severity"))
+    return found.join(fact, "payment_id", "left").select(
+        "payment_id", *[c for status in FRAUD_CHECKED_STATUSES for c in (
+            F.col(f"{status}_alerts"), F.col(status)["alert_time"].alias(f"{status}_at"),
+            F.col(status)["severity"].alias(f"{status}_severity"))],
+        "fact_time", "fact_severity", (F.col("first_time") < F.col("fact_time")).alias("replaced"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import scd_id
@@ -74,3 +74,10 @@ def update_rows(df: DataFrame, column: str, value, where: Column) -> DataFrame:
     holds.  The original table is never changed."""
     return df.withColumn(column, F.when(where, F.lit(value).cast(df.schema[column].dataType))
                          .otherwise(F.col(column)))
+
+
+def versions(history: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Every version of every key with its number from 1, ``columns`` and validity, oldest first."""
+    by_age = Window.partitionBy(key).orderBy("valid_from")
+    return (history.select(key, F.row_number().over(by_age).alias("version"), *columns, "valid_from", "valid_to")
+            .orderBy("valid_from", key))

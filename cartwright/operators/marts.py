@@ -9,14 +9,15 @@ side on the join key before joining wherever the result allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.fraud import latest_per_key
-from cartwright.operators.ordering import top_k
+from cartwright.operators.ordering import top_k, values_at_ranks
 from cartwright.schemas import MARKETPLACE_RAW, MONEY
 
 UNKNOWN = "unknown"
+EARTH_RADIUS_KM = 6371
 
 STAGING = {  # staging relation -> raw table it selects
     "src_customers": "raw_customers",
@@ -199,3 +200,58 @@ def seller_review_leaderboard(reviews: DataFrame, items: DataFrame, min_reviews:
                   .where(F.col("reviews") >= min_reviews))
     ranked = top_k(per_seller, [F.desc("avg_score"), F.desc("reviews"), F.asc("seller_id")], k)
     return ranked.select("rank", "seller_id", "reviews", "avg_score")
+
+
+def customer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since, the customers who bought and their purchases."""
+    months = (orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .groupBy("customer_unique_id", F.trunc("order_purchase_timestamp", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("orders"))
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_unique_id"))))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    found = months.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("customers"),
+                                                F.sum("orders").alias("orders"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return found.withColumn("share", F.col("customers") / size)
+
+
+def zip_places(geolocation: DataFrame) -> DataFrame:
+    """Median latitude and median longitude of each zip prefix over its distinct valid coordinates."""
+    points = (geolocation.select(F.col("geolocation_zip_code_prefix").alias("zip"), F.col("geolocation_lat").alias("lat"),
+                                 F.col("geolocation_lng").alias("lng"))
+              .where("lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180").distinct())
+
+    def median(name: str) -> DataFrame:
+        middle = values_at_ranks(points, ["zip"], name, F.floor(F.col(name) * 1000),
+                                 lambda n: F.array(F.floor((n + 1) / 2), F.floor((n + 2) / 2)))
+        return middle.groupBy("zip").agg(F.avg(name).alias(name))
+
+    return median("lat").join(median("lng"), "zip")
+
+
+def shipping_routes(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+                    geolocation: DataFrame) -> DataFrame:
+    """Per seller state and customer state, the items shipped, their mean freight and mean distance.
+
+    Items are summed per pair of zip prefixes before these are located."""
+    routes = (items.select("order_id", "seller_id", "freight_value").join(orders.select("order_id", "customer_id"), "order_id")
+              .join(customers.select("customer_id", "customer_state", "customer_zip_code_prefix"), "customer_id")
+              .join(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id")
+              .groupBy("seller_state", "customer_state", F.col("seller_zip_code_prefix").alias("seller_zip"),
+                       F.col("customer_zip_code_prefix").alias("customer_zip"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("freight_value").alias("freight")))
+    places = zip_places(geolocation)
+    for side in ("seller", "customer"):
+        routes = routes.join(places.select(F.col("zip").alias(f"{side}_zip"), F.radians("lat").alias(f"{side}_lat"),
+                                           F.radians("lng").alias(f"{side}_lng")), f"{side}_zip", "left")
+
+    def half_sine(name: str) -> Column:
+        return F.pow(F.sin((F.col(f"seller_{name}") - F.col(f"customer_{name}")) / 2), 2)
+
+    chord = half_sine("lat") + F.cos("seller_lat") * F.cos("customer_lat") * half_sine("lng")
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.when(chord.isNotNull(), 1.0))))
+    located = F.sum(F.when(F.col("km").isNotNull(), F.col("n")))
+    return (routes.withColumn("km", km).groupBy("seller_state", "customer_state")
+            .agg(F.sum("n").alias("items"), (F.sum("freight").cast("double") / F.sum("n")).alias("avg_freight"),
+                 F.coalesce(located, F.lit(0)).alias("located"),
+                 (F.sum(F.col("km") * F.col("n")) / located).alias("avg_km")))

@@ -13,6 +13,8 @@ per-partition top-k followed by a merge of at most ``k`` rows per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,23 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first ``k`` rows by ``order`` (total), with a 1-based rank column."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def values_at_ranks(rows: DataFrame, keys: list[str], value: str, coarse: Column,
+                    ranks: Callable[[Column], Column]) -> DataFrame:
+    """The exact ``value`` at some places of every group's ascending order, for percentiles of large groups.
+
+    ``ranks`` turns the size of a group into an array of places, from 1; ``coarse``
+    is a rounded-down ``value``.  Counts per rounded value tell where a place lies,
+    and only values that round to it are put in order, so no task holds a group."""
+    rows = rows.select(*keys, value, coarse.alias("_coarse"))
+    group = Window.partitionBy(*keys)
+    wanted = (rows.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumns({"_end": F.sum("_n").over(group.orderBy("_coarse")), "_all": F.sum("_n").over(group)})
+              .withColumn("_rank", F.explode(F.array_distinct(ranks(F.col("_all")))))
+              .where("_rank <= _end AND _rank > _end - _n")
+              .select(*keys, "_coarse", (F.col("_rank") - F.col("_end") + F.col("_n")).alias("_rank")))
+    within = Window.partitionBy(*keys, "_coarse", "_rank").orderBy(value)
+    return (rows.groupBy(*keys, "_coarse", value).agg(F.count(F.lit(1)).alias("_n"))
+            .join(wanted, [*keys, "_coarse"]).withColumn("_end", F.sum("_n").over(within))
+            .where("_rank <= _end AND _rank > _end - _n").select(*keys, value))

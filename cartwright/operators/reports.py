@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.windows import (DEFAULT_WINDOW, width_interval, width_seconds,
+from cartwright.functions.windows import (DEFAULT_WINDOW, width_interval, width_seconds, window_end,
                                           window_start)
 from cartwright.operators.events import distinct_events
 from cartwright.operators.ordering import global_rank, top_k
-from cartwright.operators.summaries import NONE
+from cartwright.operators.summaries import NONE, analytics_summary
 from cartwright.schemas import MONEY
 
 
@@ -163,3 +163,22 @@ def dim_products_observed(fct_analytics: DataFrame, fct_inventory: DataFrame) ->
 def preview_table(df: DataFrame, key: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows by ``key`` (binary order), with a rank."""
     return top_k(df, [F.asc(key)], n).select("rank", *df.columns)
+
+
+def late_window_corrections(behavior: DataFrame, orders: DataFrame, width: str = DEFAULT_WINDOW,
+                            allowance: str = "10 minutes") -> DataFrame:
+    """Windows whose summary row missed events, with what it held when written and the corrected row.
+
+    The events carry ``arrived_at``.  A row is written ``allowance`` after its window ends."""
+    written_at = window_end("timestamp", width) + width_interval(allowance)
+    events = (behavior.select("timestamp", "arrived_at", F.lit(False).alias("is_order"),
+                              F.lit(0).cast(MONEY).alias("order_total"))
+              .unionByName(orders.select("timestamp", "arrived_at", F.lit(True).alias("is_order"), "order_total"))
+              .select(window_start("timestamp", width).alias("window_start"), "is_order", "order_total",
+                      (F.col("arrived_at") > written_at).alias("late")))
+    missed = events.groupBy("window_start").agg(
+        F.count_if("late").alias("late_events"),
+        F.count_if(~F.col("late") & ~F.col("is_order")).alias("written_behavior_events"),
+        F.count_if(~F.col("late") & F.col("is_order")).alias("written_order_events"),
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("order_total"))), F.lit(0)).cast(MONEY).alias("written_revenue"))
+    return missed.where("late_events > 0").join(analytics_summary(behavior, orders, width), "window_start")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW
 from cartwright.operators import events as ev
-from cartwright.operators import activity, fraud, reports
+from cartwright.operators import activity, fraud, journeys, reports
 from cartwright.operators import summaries as s
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
@@ -235,3 +235,22 @@ def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_folder(spark, 'behavior-events')}/behavior_events"
     ev.distinct_events(_t(spark, tables_dir, "behavior_events")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- customer journeys
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.conversion_funnel(_t(spark, tables_dir, "behavior_events"), _t(spark, tables_dir, "order_events"))
+
+
+def order_stage_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.order_stage_times(_t(spark, tables_dir, "order_events"))
+
+
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.products_viewed_together(_t(spark, tables_dir, "behavior_events"))
+
+
+def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.revenue_attribution(_t(spark, tables_dir, "order_events"),
+                                        _t(spark, tables_dir, "behavior_events"))

@@ -20,13 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW, utc_wall_clock
 from cartwright.operators import fraud, history, incremental, quality, reports, summaries
+from cartwright.plans.log_reports import arrived_events
 from cartwright.session import work_folder
+from cartwright.sources.eventlog import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
 
@@ -266,3 +269,35 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fraud_alert_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment, the alerts it raised and the one that the fraud fact kept after the month's runs."""
+    return fraud.alert_lifecycle(read_table(spark, tables_dir, "payment_events"), fct_fraud(spark, tables_dir))
+
+
+def fact_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that counts the rows of a fact before and after, the keys added and the rows changed."""
+    values = [F.col(c) for c in after.columns if c != key]
+    old = before.select(key, F.struct(*[F.col(c) for c in after.columns if c != key]).alias("old"))
+    both = old.join(after.select(key, F.struct(*values).alias("new")), key, "full_outer")
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(F.count_if(had).alias("rows_before"), F.count_if(has).alias("rows_after"),
+                    F.count_if(has & ~had).alias("added"),
+                    F.count_if(had & has & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))
+
+
+def event_warehouse_full_refresh(spark: SparkSession, tables_dir: str,
+                                 first_run_at: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Rebuild the facts after two incremental runs over the log, and count per fact what late events changed.
+
+    The first run knows only the events that had arrived by then."""
+    events = arrived_events(spark, tables_dir, BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC)
+    arrived = [table.where(F.col("arrived_at") < F.lit(first_run_at).cast("timestamp")) for table in events]
+    warehouse = EventWarehouse(spark, work_folder(spark, "event-warehouse"))
+    warehouse.run(*arrived, Run(first_run_at), STAGING)
+    before = warehouse.run(*events, MONTH_REPLAY[-1], STAGING)
+    after = warehouse.run(*events, MONTH_REPLAY[-1], STAGING, full_refresh=True)
+    return reduce(DataFrame.unionByName, [
+        fact_changes(before[fact], after[fact], key).select(F.lit(fact).alias("fact"), "*")
+        for fact, (key, _) in FACT_KEYS.items()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.operators import fraud
+from cartwright.operators import fraud, reports
 from cartwright.session import work_folder
 from cartwright.sources import eventlog, publish
 from cartwright.sources.tables import read_table
@@ -65,3 +65,23 @@ def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = fraud.fraud_alerts(read_table(spark, tables_dir, "payment_events"))
     publish.write_messages(fraud.alert_messages(alerts), path, partitions=1)
     return spark.read.parquet(path).select("topic", "key", "value")
+
+
+def event_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and JSON types the messages of each topic carry, and since when."""
+    return eventlog.schema_profile(_log(spark, tables_dir))
+
+
+def arrived_events(spark: SparkSession, tables_dir: str, *topics: str) -> list[DataFrame]:
+    """The distinct events of the log's ``topics`` with their arrival, written once so that jobs can read them often."""
+    folder, found = work_folder(spark, "arrived-events"), []
+    for topic in topics:
+        eventlog.arrived_events(_log(spark, tables_dir), topic).write.parquet(f"{folder}/{topic}")
+        found.append(spark.read.parquet(f"{folder}/{topic}"))
+    return found
+
+
+def late_window_corrections(spark: SparkSession, tables_dir: str, allowance: str = "10 minutes") -> DataFrame:
+    """Hourly windows whose exported row missed events that arrived after it was written."""
+    return reports.late_window_corrections(
+        *arrived_events(spark, tables_dir, eventlog.BEHAVIOR_TOPIC, eventlog.ORDERS_TOPIC), allowance=allowance)

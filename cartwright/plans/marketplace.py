@@ -131,3 +131,12 @@ def order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 def seller_review_leaderboard(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     return marts.seller_review_leaderboard(_raw(spark, tables_dir, "raw_order_reviews"),
                                            _raw(spark, tables_dir, "raw_order_items"), min_reviews)
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.customer_cohorts(_raw(spark, tables_dir, "raw_orders"), _raw(spark, tables_dir, "raw_customers"))
+
+
+def shipping_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.shipping_routes(*(_raw(spark, tables_dir, n) for n in (
+        "raw_order_items", "raw_orders", "raw_customers", "raw_sellers", "raw_geolocation")))

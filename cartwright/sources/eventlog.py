@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.schemas import MONEY
@@ -32,6 +32,8 @@ SUBSCRIBED = (BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC)
 DESERIALIZATION_ERROR = "Deserialization error"
 PROCESSING_ERROR = "Processing error"
 
+MAX_LONG = 2 ** 63 - 1
+
 # An array of the message and this mark parses only if the message is one whole JSON value.
 END_OF_VALUE = "end of value"
 EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z$"
@@ -156,14 +158,50 @@ def _payload() -> Column:
         F.make_valid_utf8(F.col("value").cast("string")))
 
 
+def _accepted(log: DataFrame, topic: str) -> DataFrame:
+    parsed = parse_log(log.where(F.col("topic") == topic))
+    return parsed.where(_accepts(INGEST_NEEDS[topic])).select(
+        *[F.when(F.col(f"_ok_{c}"), _typed(c)).alias(c) for c in TOPIC_COLUMNS[topic]],
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.col("timestamp").alias("arrived_at"))
+
+
 def decode_events(log: DataFrame, topic: str) -> DataFrame:
     """Accepted messages of one subscribed topic as typed event rows, with
     their log position.  Replays at other offsets stay separate rows."""
-    parsed = parse_log(log.where(F.col("topic") == topic))
-    accepted = parsed.where(_accepts(INGEST_NEEDS[topic]))
-    return accepted.select(
-        *[F.when(F.col(f"_ok_{c}"), _typed(c)).alias(c) for c in TOPIC_COLUMNS[topic]],
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    return _accepted(log, topic).drop("arrived_at")
+
+
+def arrived_events(log: DataFrame, topic: str) -> DataFrame:
+    """The distinct events of one topic, as their first message holds them, with ``arrived_at``.
+
+    An event without an id is one of its own, named after its log position."""
+    position = F.concat_ws("-", F.lit("message"), "source_partition", "source_offset")
+    events = _accepted(log, topic).withColumn("event_id", F.coalesce("event_id", position))
+    first = F.min_by(F.struct(*[c for c in events.columns if c != "event_id"]),
+                     F.struct("arrived_at", "source_partition", "source_offset"))
+    return (events.groupBy("event_id").agg(first.alias("_first")).select("event_id", "_first.*")
+            .drop("source_partition", "source_offset"))
+
+
+def schema_profile(log: DataFrame) -> DataFrame:
+    """Fields and JSON types that the messages of each topic carry, how often and since when.
+
+    Only messages that are one JSON object count.  A whole number of more than 38
+    digits is reported as ``number``."""
+    kind = F.schema_of_variant("value")
+    beyond_long = kind.endswith(",0)") & (F.abs(F.try_variant_get("value", "$", "decimal(38,0)")) > MAX_LONG)
+    json_type = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                 .when((kind == "BIGINT") | beyond_long, "integer").otherwise("number"))
+    objects = parse_log(log).where("_object").select("topic", F.col("timestamp").alias("arrived_at"), "_json")
+    fields = objects.lateralJoin(log.sparkSession.tvf.variant_explode_outer(F.col("_json").outer()))
+    counted = fields.groupBy("topic", F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"),
+        F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+    share = F.col("messages") / F.sum("objects").over(Window.partitionBy("topic"))
+    return (counted.withColumn("share", share).where(F.col("field").isNotNull())
+            .select("topic", "field", "json_type", "messages", "share", "first_seen", "last_seen"))
 
 
 def dead_letters(log: DataFrame, needs: dict[str, dict[str, Need]] | None = None) -> DataFrame:

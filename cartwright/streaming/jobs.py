@@ -10,6 +10,7 @@ resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW, utc_wall_clock
 from cartwright.operators import fraud as fr
-from cartwright.operators import summaries
+from cartwright.operators import activity, journeys, summaries
 from cartwright.operators.events import payment_usable
 from cartwright.schemas import MONEY, PAYMENT
 from cartwright.session import work_folder
@@ -80,6 +81,35 @@ def stream_inventory_export(spark: SparkSession, tables_dir: str, width: str = D
     return landing.rows()
 
 
+# ---------------------------------------------------------------- one current row per order
+
+def _upsert_orders(spark: SparkSession, tables_dir: str, tables: list[str], columns: dict[str, str],
+                   summarize: Callable[[DataFrame], DataFrame], root: str, files_per_trigger: int | None) -> DataFrame:
+    """Keep one current row per order: every batch replaces the rows of the orders that it has events of."""
+    stream = tagged_union(_streams(spark, tables_dir, tables, files_per_trigger), columns)
+    landing = WindowedLanding(spark, root, DEFAULT_WINDOW, summarize, key="order_id")
+    run_available(stream, f"{root}/checkpoint", landing.process)
+    landing.emit()  # what a run that was cut off had landed
+    return landing.rows()
+
+
+def stream_order_status(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """The current status of every order, kept up to date as its events arrive."""
+    return _upsert_orders(spark, tables_dir, ["order_events"], ORDER_COLUMNS, activity.order_current_status,
+                          root or work_folder(spark, "order-status"), files_per_trigger)
+
+
+def stream_order_payments(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Join the order and payment streams: one row per order with when it was placed and paid, and what was paid."""
+    def summarize(landed: DataFrame) -> DataFrame:
+        return journeys.order_payments(_of(landed, "order_events"), _of(landed, "payment_events"))
+
+    return _upsert_orders(spark, tables_dir, ["order_events", "payment_events"], {**PAYMENT_COLUMNS, **ORDER_COLUMNS},
+                          summarize, root or work_folder(spark, "order-payments"), files_per_trigger)
+
+
 # ---------------------------------------------------------------- fraud
 
 PAYMENT_COLUMNS = {f.name: f.dataType.simpleString() for f in PAYMENT.fields}

@@ -9,8 +9,8 @@ Each micro-batch (``foreachBatch``) is
    dynamic partition overwrite, so a retried batch replaces what it wrote
    and the anti-join ignores its own partition.
 
-An emission then summarises the windows that events landed since the last
-emission belong to, whole, under the id of the newest batch it covers.  A
+An emission then summarises the windows (or orders, or other keys) that events
+landed since the last emission belong to, whole, under the id of the newest batch it covers.  A
 window that late events changed gets a new row; the newest row of a window
 counts and the older ones stay for audits.  No event is dropped as late.  A
 bounded replay emits once, when its input is exhausted; a continuous query
@@ -51,17 +51,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class WindowedLanding:
-    """Land a stream of events and keep one current row per window.
+    """Land a stream of events and keep one current row per window, or per ``key`` if given.
 
     ``summarize(events)`` turns all events of some windows (a batch DataFrame)
-    into one row per ``window_start``; ``export(rows, path)`` is called with the
+    into one row per ``window_start`` or ``key``; ``export(rows, path)`` is called with the
     rows of every emission."""
 
     def __init__(self, spark: SparkSession, root: str, width: str,
                  summarize: Callable[[DataFrame], DataFrame],
-                 export: Callable[[DataFrame, str], None] | None = None):
+                 export: Callable[[DataFrame, str], None] | None = None, key: str | None = None):
         self.spark, self.root, self.width = spark, root.rstrip("/"), width
         self.summarize, self.export = summarize, export
+        self.key = key or "window_start"
+        self.key_of_event = F.col(key) if key else window_start("timestamp", width)
         self.landed_path = f"{self.root}/landed"
         self.rows_path = f"{self.root}/rows"
 
@@ -88,9 +90,9 @@ class WindowedLanding:
         newest, emitted = self._newest_batch(self.landed_path), self._newest_batch(self.rows_path)
         if newest > emitted:
             landed = read_if_exists(self.spark, self.landed_path).withColumn(
-                "event_window", window_start("timestamp", self.width))
-            changed = landed.where(F.col("batch_id") > emitted).select("event_window").distinct()
-            events = landed.join(changed, "event_window", "left_semi").drop("event_window", "batch_id", "day")
+                "event_key", self.key_of_event)
+            changed = landed.where(F.col("batch_id") > emitted).select("event_key").distinct()
+            events = landed.join(changed, "event_key", "left_semi").drop("event_key", "batch_id", "day")
             write_batch(self.summarize(events), self.rows_path, newest)
         if self.export is not None:
             self._export_rest()
@@ -114,12 +116,12 @@ class WindowedLanding:
         return read_if_exists(self.spark, self.rows_path)
 
     def rows(self) -> DataFrame | None:
-        """The current row of each window."""
+        """The current row of each window or key."""
         every = self.history()
         if every is None:
             return None
-        newest = every.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-        return every.join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
+        newest = every.groupBy(self.key).agg(F.max("batch_id").alias("batch_id"))
+        return every.join(newest, [self.key, "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]):

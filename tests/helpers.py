@@ -14,7 +14,7 @@ from cartwright.plans import reference_sql
 
 TABLES = ("event_log", "behavior_events", "order_events", "payment_events", "raw_customers",
           "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
-          "raw_products", "raw_sellers", "raw_category_translation")
+          "raw_products", "raw_sellers", "raw_category_translation", "raw_geolocation")
 
 
 def data_dir(sf: str) -> str:
@@ -38,7 +38,7 @@ def _norm(value):
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, (decimal.Decimal, float)):
-        return round(float(value), 6)
+        return float(f"{float(value):.11g}")  # a relative tolerance
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -8,7 +8,8 @@ from tests.helpers import assert_matches_sql, duck
 
 JOBS = ["order_current_status", "session_funnel", "repeated_failure_alerts",
         "hourly_category_revenue", "daily_user_activity", "approx_top_products",
-        "user_payment_profile", "orphan_payments", "dedup_replayed_events"]
+        "user_payment_profile", "orphan_payments", "dedup_replayed_events",
+        "conversion_funnel", "order_stage_times", "products_viewed_together", "revenue_attribution"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from cartwright.operators import reports
 from cartwright.plans import log_reports as lr
 from cartwright.sources import eventlog
 
@@ -179,3 +180,36 @@ def test_one_whole_json_object_with_a_full_time_is_accepted(spark):
     assert (health["fraud"]["processed"], health["fraud"]["rejected"]) == (2, 7)
     lags = eventlog.late_arrivals(log).first()
     assert lags["messages"] == 2 and lags["over_1m"] == 0
+
+
+MESSAGE = ('{"event_id": %s, "timestamp": "2026-03-01T%s:00Z", "status": "placed", "order_total": %s, "quantity": 1,'
+           ' "product_id": "p", "category": "c", "warehouse_id": "w"}')
+
+
+def made_up_log(spark, rows):
+    """A log of orders made up for the test: rows of text and arrival time."""
+    return spark.createDataFrame([(None, value.encode(), "shop.orders", 0, offset, dt.datetime.fromisoformat(f"2026-03-01T{at}:00+00:00"))
+                                  for offset, (value, at) in enumerate(rows)],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+
+
+def test_corrections_report_what_a_written_window_missed(spark):
+    log = made_up_log(spark, [
+        (MESSAGE % ('"a"', "10:05", "10.5"), "10:06"), (MESSAGE % ('"b"', "10:59", "2"), "11:10"),  # in time
+        (MESSAGE % ('"c"', "10:30", "4"), "11:11"), (MESSAGE % ('"a"', "10:05", "10.5"), "12:00"),  # late; a replay
+        (MESSAGE % ("null", "11:30", "1"), "11:31"), (MESSAGE % ("null", "11:30", "1"), "11:32")])  # two without an id
+    orders = eventlog.arrived_events(log, eventlog.ORDERS_TOPIC)
+    assert orders.count() == 5
+    behavior = eventlog.arrived_events(log, eventlog.BEHAVIOR_TOPIC)
+    row, = reports.late_window_corrections(behavior, orders).collect()
+    assert (row["late_events"], row["written_behavior_events"], row["written_order_events"]) == (1, 0, 2)
+    assert (float(row["written_revenue"]), row["order_events"], float(row["total_revenue"])) == (12.5, 3, 16.5)
+
+
+def test_schema_profile_tells_json_types_apart(spark):
+    log = made_up_log(spark, [('{"n": 1, "N": -20000000000000000000, "n ": null}', "10:00"), (' {"n": 1.0, "x": [1]} ', "11:00"),
+                              ('{"n": "1", "n": 2}', "12:00"), ("{}", "13:00"), ("{} x", "13:00"), ("[1]", "13:00")])
+    found = {(row["field"], row["json_type"]): (row["messages"], row["share"], row["first_seen"].minute, row["last_seen"] > row["first_seen"])
+             for row in eventlog.schema_profile(log).collect()}
+    assert found == {("n", "integer"): (2, 0.5, 0, True), ("N", "integer"): (1, 0.25, 0, False), ("n ", "null"): (1, 0.25, 0, False),
+                     ("n", "number"): (1, 0.25, 0, False), ("x", "array"): (1, 0.25, 0, False)}

@@ -9,6 +9,7 @@ from cartwright.operators import incremental, quality
 from cartwright.plans import event_warehouse as ew
 from cartwright.session import work_folder
 from cartwright.sources.versioned import VersionedTable
+from tests.helpers import assert_matches_sql
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
@@ -63,3 +64,16 @@ def test_export_audit_covers_both_cycles(spark, odd):
     audit = {row["dataset"]: row for row in ew.export_audit(spark, odd).collect()}
     assert set(audit) == {"analytics", "inventory", "fraud"}
     assert all(row["cycles"] == 2 and 0 <= row["added"] <= row["total_rows"] for row in audit.values())
+
+
+def test_fraud_alert_lifecycle(spark, odd):
+    assert_matches_sql(ew.fraud_alert_lifecycle(spark, odd), odd, "fraud_alert_lifecycle")
+
+
+def test_full_refresh_counts_what_late_events_changed(spark, odd):
+    found = {row["fact"]: row for row in ew.event_warehouse_full_refresh(spark, odd).collect()}
+    assert set(found) == {"fct_analytics", "fct_fraud", "fct_inventory"}
+    assert all(row["rows_after"] == row["rows_before"] + row["added"] for row in found.values())
+    old = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "key int, value string")
+    new = spark.createDataFrame([(1, "a"), (2, None), (3, "d"), (4, "e")], "key int, value string")
+    assert ew.fact_changes(old, new, "key").first()[:] == (3, 4, 1, 1)

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cartwright.operators import journeys
 from cartwright.plans import event_reports as er
 from cartwright.session import work_folder
 from cartwright.streaming import jobs
-from tests.helpers import rows_of_spark
+from tests.helpers import assert_matches_sql, rows_of_spark
 
 
 def _same(stream_df, batch_df):
@@ -84,3 +85,20 @@ def test_an_export_cut_off_by_a_crash_is_repeated(spark, odd, monkeypatch):
             jobs.stream_inventory_export(spark, odd, root=root)
     rows = jobs.stream_inventory_export(spark, odd, root=root)
     assert spark.read.option("header", True).csv(f"{root}/csv/*").count() == rows.count() > 0
+
+
+def test_one_current_row_per_order_whatever_the_batches(spark, split_tables):
+    tables, add_rest = split_tables
+    roots = [work_folder(spark, name) for name in ("test-order-status", "test-order-payments")]
+    for grow in (lambda: None, add_rest):  # the second time, a resumed run finds new files
+        grow()
+        _same(jobs.stream_order_status(spark, tables, roots[0], files_per_trigger=1), er.order_current_status(spark, tables))
+        found = jobs.stream_order_payments(spark, tables, roots[1], files_per_trigger=1)
+        orders, payments = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("order_events", "payment_events"))
+        _same(found, journeys.order_payments(orders, payments))
+
+
+def test_order_payments_match_reference_sql(spark, odd):
+    found = jobs.stream_order_payments(spark, odd)
+    assert_matches_sql(found.select("order_id", "placed_at", "cancelled", "order_total", "payments", "paid_at", "paid",
+                                    "refunded"), odd, "stream_order_payments")
