@@ -162,11 +162,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The row of ``docs`` with the smallest doc_id of each group of near duplicates, with all its columns."""
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    kept = (near_duplicates(docs, shingle_words, max_bits).groupBy("root").agg(F.min(first).alias("first"))
-            .select("first.doc_id", "first.text_hash"))
     key = "row_key"
     while key in docs.columns:
         key += "_"
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed[key] == kept["text_hash"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
+
+    def row_key(doc_id: Column, text_hash: Column) -> Column:
+        return F.struct(F.xxhash64(doc_id, text_hash).alias("a"), F.hash(doc_id, text_hash).alias("b")).alias(key)
+
+    kept = (near_duplicates(docs, shingle_words, max_bits).groupBy("root").agg(F.min(first).alias("first"))
+            .select(row_key(F.col("first.doc_id"), F.col("first.text_hash"))))
+    # One key for the join and for repeated rows: the texts are shuffled once.
+    keyed = docs.select("*", row_key(F.col("doc_id"), F.xxhash64("text")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*[F.col(f"`{name}`") for name in docs.columns])
