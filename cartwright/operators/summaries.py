@@ -173,9 +173,10 @@ def analytics_summary(behavior: DataFrame, orders: DataFrame,
                       width: str = DEFAULT_WINDOW) -> DataFrame:
     """The analytics exporter's row per window with any behaviour or order
     event (lenient defaults; nothing is rejected)."""
-    b = window_long(distinct_events(lenient_behavior(behavior)), width,
-                    _behavior_dims("action", "product", "category"), weight_type=MONEY.simpleString())
-    o = window_long(distinct_events(lenient_orders_for_analytics(orders)), width,
+    # Replays are exact copies: distinct() removes them by hashing, without a sort.
+    browsed = lenient_behavior(behavior).select("event_id", "timestamp", "action", "product_id", "category").distinct()
+    b = window_long(browsed, width, _behavior_dims("action", "product", "category"), weight_type=MONEY.simpleString())
+    o = window_long(lenient_orders_for_analytics(orders).distinct(), width,
                     [("status", F.col("status"))], F.col("order_total"), MONEY.simpleString())
     counts = keyed_counts(b.unionByName(o))
     per_window = counts.groupBy("window_start").agg(
