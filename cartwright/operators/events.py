@@ -26,9 +26,12 @@ FRAUD_PAYMENT_FIELDS = ("amount", "account_age_days", "user_id", "payment_id", "
 UNKNOWN = "unknown"
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: replays of a message are exact copies."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per event, with ``event_id`` and the ``columns`` (all if none are named).
+
+    Replays of a message are exact copies, so equal rows are removed by hashing,
+    without a sort; naming the needed columns keeps the others out of the shuffle."""
+    return (events.select("event_id", *columns) if columns else events).distinct()
 
 
 def all_present(fields) -> Column:
@@ -116,9 +119,9 @@ def validate_events(behavior: DataFrame, orders: DataFrame, payments: DataFrame)
         ("fraud", "order_events", orders, _first_missing(FRAUD_ORDER_FIELDS)),
     ]
     parts = [
-        distinct_events(df.where(reason.isNotNull()))
+        distinct_events(df.where(reason.isNotNull()), reason.alias("reason"))
         .select(F.lit(group).alias("consumer_group"), F.lit(table).alias("source_table"),
-                "event_id", reason.alias("reason"))
+                "event_id", "reason")
         for group, table, df, reason in checks
     ]
     return reduce(DataFrame.unionByName, parts)

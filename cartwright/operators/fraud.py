@@ -55,7 +55,8 @@ def fraud_alerts(payments: DataFrame, large_amount: float = LARGE_AMOUNT,
               .when(low, F.concat(F.lit("payment failed via "),
                                   F.coalesce(F.col("payment_method"), F.lit("unknown")))))
     statuses = list(FRAUD_CHECKED_STATUSES) + (["failed"] if failed_payment_rule else [])
-    candidates = distinct_events(payments.where(status.isin(*statuses) & rule.isNotNull()))
+    candidates = distinct_events(payments.where(status.isin(*statuses) & rule.isNotNull()),
+                                 "timestamp", "status", "payment_method", *FRAUD_PAYMENT_FIELDS)
     return (candidates
             .select(F.concat(F.lit("alert-"), F.col("payment_id")).alias("alert_id"),
                     F.col("timestamp").alias("alert_time"), rule.alias("rule"),
@@ -117,11 +118,11 @@ def fraud_window_summary(payments: DataFrame, orders: DataFrame, alerts: DataFra
         return [window_start(ts, width).alias("window_start")] + [
             counts.get(n, F.lit(0)).cast("bigint").alias(n) for n in names]
 
-    p = distinct_events(payments.where(payment_usable())).select(*flags(
+    p = distinct_events(payments.where(payment_usable()), "timestamp", "status").select(*flags(
         F.col("timestamp"), payments=F.lit(1),
         failed_payments=(F.col("status") == "failed").cast("int")))
     a = alerts.select(*flags(F.col("alert_time"), alerts=F.lit(1)))
-    o = distinct_events(orders.where(F.col("status").isNotNull())).select(*flags(
+    o = distinct_events(orders.where(F.col("status").isNotNull()), "timestamp", "status").select(*flags(
         F.col("timestamp"), order_events=F.lit(1),
         cancelled_orders=(F.col("status") == "cancelled").cast("int")))
     return (p.unionByName(a).unionByName(o).groupBy("window_start")

@@ -58,7 +58,7 @@ SHARE_STATUSES = ("placed", "delivered", "cancelled")
 def order_status_share(orders: DataFrame) -> DataFrame:
     """Placed, delivered and cancelled order events and their share of the
     three together (NULL share when all are 0)."""
-    counts = distinct_events(orders.where(F.col("status").isin(*SHARE_STATUSES))).agg(
+    counts = distinct_events(orders.where(F.col("status").isin(*SHARE_STATUSES)), "status").agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in SHARE_STATUSES])
     total = reduce(lambda x, y: x + y, [F.col(s) for s in SHARE_STATUSES])
     entries = F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("orders"),
@@ -67,11 +67,16 @@ def order_status_share(orders: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries))
 
 
-def fill_empty_windows(summary: DataFrame, width: str) -> DataFrame:
-    """Add an idle row (zeros and ``none``) for every window between the
-    first and the last summary row that has none."""
-    bounds = summary.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", width_interval(width))).alias("window_start"))
+def window_spine(times: DataFrame, width: str) -> DataFrame:
+    """Every window from the first to the last of ``times`` (timestamp); only these two reach the driver."""
+    start, seconds = F.unix_seconds(window_start("timestamp", width)), width_seconds(width)
+    first, last = times.agg(F.min(start), F.max(start)).first()
+    spine = times.sparkSession.range(0 if first is None else first, 0 if last is None else last + seconds, seconds)
+    return spine.select(F.timestamp_seconds("id").alias("window_start"))
+
+
+def fill_empty_windows(summary: DataFrame, spine: DataFrame) -> DataFrame:
+    """A summary row for every window of ``spine`` (window_start): idle ones hold zeros and ``none``."""
     filled = spine.join(summary, "window_start", "left")
     defaults = {"top_action": F.lit(NONE), "top_product": F.lit(NONE), "top_category": F.lit(NONE),
                 "avg_order_value": F.lit(0).cast(MONEY), "total_revenue": F.lit(0).cast(MONEY)}

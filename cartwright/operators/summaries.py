@@ -83,12 +83,12 @@ def _behavior_dims(*names: str) -> list[tuple[str, Column]]:
     return [(n, F.col(source[n])) for n in names]
 
 
-def strict_behavior(behavior: DataFrame) -> DataFrame:
-    return distinct_events(with_fields(behavior, BEHAVIOR_FIELDS))
+def strict_behavior(behavior: DataFrame, *columns: str) -> DataFrame:
+    return distinct_events(with_fields(behavior, BEHAVIOR_FIELDS), "timestamp", *(columns or BEHAVIOR_FIELDS))
 
 
-def strict_inventory_orders(orders: DataFrame) -> DataFrame:
-    return distinct_events(with_fields(orders, INVENTORY_ORDER_FIELDS))
+def strict_inventory_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    return distinct_events(with_fields(orders, INVENTORY_ORDER_FIELDS), "timestamp", *columns)
 
 
 # ---------------------------------------------------------------- breakdowns
@@ -103,14 +103,14 @@ def behavior_breakdown(behavior: DataFrame, width: str = DEFAULT_WINDOW) -> Data
 
 def order_status_breakdown(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
     """Order events per window and exact status."""
-    ev = distinct_events(orders.where(F.col("status").isNotNull()))
+    ev = distinct_events(orders.where(F.col("status").isNotNull()), "timestamp", "status")
     return (ev.groupBy(window_start("timestamp", width).alias("window_start"), "status")
             .agg(F.count(F.lit(1)).alias("events")))
 
 
 def payment_status_breakdown(payments: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
     """Payment events per window and exact status."""
-    ev = distinct_events(payments.where(F.col("status").isNotNull()))
+    ev = distinct_events(payments.where(F.col("status").isNotNull()), "timestamp", "status")
     return (ev.groupBy(window_start("timestamp", width).alias("window_start"), "status")
             .agg(F.count(F.lit(1)).alias("payments")))
 
@@ -120,7 +120,8 @@ def order_revenue(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
 
     Every status counts, cancelled included, so an order counts once per
     status change (the exporter's definition of revenue)."""
-    ev = distinct_events(orders.where(F.col("status").isNotNull() & F.col("order_total").isNotNull()))
+    ev = distinct_events(orders.where(F.col("status").isNotNull() & F.col("order_total").isNotNull()),
+                         "timestamp", "order_total")
     agg = (ev.groupBy(window_start("timestamp", width).alias("window_start"))
            .agg(F.count(F.lit(1)).alias("order_events"), F.sum("order_total").alias("total")))
     return agg.select("window_start", "order_events",
@@ -130,7 +131,7 @@ def order_revenue(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
 
 def stock_movement(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
     """Units ordered (placed), delivered and cancelled per window."""
-    ev = strict_inventory_orders(orders)
+    ev = strict_inventory_orders(orders, "status", "quantity")
 
     def units(status: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("quantity")).otherwise(0)),
@@ -155,14 +156,15 @@ def fulfillment_rate(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFram
 def product_category_movement(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
     """Order events and units per window for each product and category."""
     dims = [("product", F.col("product_id")), ("category", F.col("category"))]
-    long_rows = window_long(strict_inventory_orders(orders), width, dims, F.col("quantity"))
+    long_rows = window_long(strict_inventory_orders(orders, "product_id", "category", "quantity"), width, dims,
+                            F.col("quantity"))
     return (keyed_counts(long_rows)
             .select("window_start", "dimension", "key", "events", F.col("units").cast("bigint")))
 
 
 def warehouse_activity(orders: DataFrame, width: str = DEFAULT_WINDOW) -> DataFrame:
     """Order events per window and warehouse, all statuses."""
-    ev = strict_inventory_orders(orders)
+    ev = strict_inventory_orders(orders, "warehouse_id")
     return (ev.groupBy(window_start("timestamp", width).alias("window_start"), "warehouse_id")
             .agg(F.count(F.lit(1)).alias("events")))
 
@@ -173,10 +175,9 @@ def analytics_summary(behavior: DataFrame, orders: DataFrame,
                       width: str = DEFAULT_WINDOW) -> DataFrame:
     """The analytics exporter's row per window with any behaviour or order
     event (lenient defaults; nothing is rejected)."""
-    # Replays are exact copies: distinct() removes them by hashing, without a sort.
-    browsed = lenient_behavior(behavior).select("event_id", "timestamp", "action", "product_id", "category").distinct()
+    browsed = distinct_events(lenient_behavior(behavior), "timestamp", "action", "product_id", "category")
     b = window_long(browsed, width, _behavior_dims("action", "product", "category"), weight_type=MONEY.simpleString())
-    o = window_long(lenient_orders_for_analytics(orders).distinct(), width,
+    o = window_long(distinct_events(lenient_orders_for_analytics(orders)), width,
                     [("status", F.col("status"))], F.col("order_total"), MONEY.simpleString())
     counts = keyed_counts(b.unionByName(o))
     per_window = counts.groupBy("window_start").agg(
@@ -231,7 +232,8 @@ def top_behavior_keys(behavior: DataFrame, width: str = DEFAULT_WINDOW,
                       limits: dict[str, int] | None = None) -> DataFrame:
     """Per window: the top products, categories and countries by events."""
     limits = limits or {"product": 5, "category": 3, "country": 3}
-    counts = keyed_counts(window_long(strict_behavior(behavior), width, _behavior_dims(*limits)))
+    counts = keyed_counts(window_long(strict_behavior(behavior, "product_id", "category", "country"), width,
+                                      _behavior_dims(*limits)))
     return _top_k(counts, "events", limits)
 
 
@@ -241,7 +243,8 @@ def top_inventory_keys(orders: DataFrame, width: str = DEFAULT_WINDOW,
     limits = limits or {"product": 5, "category": 3}
     source = {"product": "product_id", "category": "category"}
     dims = [(n, F.col(source[n])) for n in limits]
-    counts = keyed_counts(window_long(strict_inventory_orders(orders), width, dims, F.col("quantity")))
+    counts = keyed_counts(window_long(strict_inventory_orders(orders, *source.values(), "quantity"), width, dims,
+                                      F.col("quantity")))
     return _top_k(counts, "units", limits)
 
 
@@ -259,13 +262,13 @@ def ranked_breakdowns(behavior: DataFrame, orders: DataFrame, payments: DataFram
                       width: str = DEFAULT_WINDOW) -> DataFrame:
     """Full descending rankings per window of actions, devices, order
     statuses, payment statuses and warehouses."""
-    distinct_orders = distinct_events(orders)
+    distinct_orders = distinct_events(orders, "timestamp", *INVENTORY_ORDER_FIELDS)
     parts = [
-        window_long(strict_behavior(behavior), width,
+        window_long(strict_behavior(behavior, "action", "device"), width,
                     [("action", F.col("action")), ("device", F.col("device"))]),
         window_long(distinct_orders.where(F.col("status").isNotNull()), width,
                     [("order_status", F.col("status"))]),
-        window_long(distinct_events(payments.where(F.col("status").isNotNull())), width,
+        window_long(distinct_events(payments.where(F.col("status").isNotNull()), "timestamp", "status"), width,
                     [("payment_status", F.col("status"))]),
         window_long(distinct_orders.where(reduce(lambda a, b: a & b,
                                                  [F.col(c).isNotNull() for c in INVENTORY_ORDER_FIELDS])),
@@ -285,7 +288,7 @@ def window_leaders(behavior: DataFrame, orders: DataFrame, width: str = DEFAULT_
     ``none`` and 0 for a dimension without events in that window."""
     b = window_long(strict_behavior(behavior), width,
                     _behavior_dims("action", "product", "category", "device", "country"))
-    o = window_long(strict_inventory_orders(orders), width,
+    o = window_long(strict_inventory_orders(orders, "status", "warehouse_id"), width,
                     [("status", F.col("status")), ("warehouse", F.col("warehouse_id"))])
     counts = keyed_counts(b.unionByName(o))
     is_dim = {d: F.col("dimension") == d for d in LEADER_DIMENSIONS}

@@ -145,7 +145,9 @@ def order_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_empty_windows(spark: SparkSession, tables_dir: str, window: str = "10 minutes") -> DataFrame:
     """The analytics summary with idle windows filled, at 10-minute windows."""
-    return reports.fill_empty_windows(analytics_summary(spark, tables_dir, window), window)
+    behavior, orders = _t(spark, tables_dir, "behavior_events"), _t(spark, tables_dir, "order_events")
+    times = behavior.select("timestamp").unionByName(orders.select("timestamp"))
+    return reports.fill_empty_windows(s.analytics_summary(behavior, orders, window), reports.window_spine(times, window))
 
 
 def current_window_snapshot(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
