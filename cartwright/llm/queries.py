@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import (bit_planes, interpolation, language, line_quality, packing, phrases, sharding,
-                            simhash, vectors)
+from cartwright.llm import (bit_planes, interpolation, language, line_quality, packing, periodic_runs, phrases,
+                            sharding, simhash, vectors)
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table, read_tables
@@ -94,3 +94,16 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
             .otherwise(interpolation.LEARN))
     found = interpolation.score_texts(docs, part)
     return found.select("doc_id", held_out(5, 1).alias("held_out"), *found.columns[1:])
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in ``docs`` (doc_id, text): how many, the strongest, and what stays without repeats."""
+    found = docs.select("doc_id", periodic_runs.collapse_repeats(F.col("text")).alias("found"))
+    runs, best = F.col("found.runs"), F.col("best")
+    lines = F.transform(runs, lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.withColumn("best", periodic_runs.strongest_run(runs))
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(F.try_divide(1000 * best["length"], best["period"])).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("found.kept", 256).alias("collapsed_sha256")))
