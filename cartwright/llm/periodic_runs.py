@@ -18,7 +18,9 @@ ends there, and one grammar serves all texts of a batch.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -143,10 +145,11 @@ def runs_of(words: np.ndarray, owner: np.ndarray) -> Spans:
 
 def find_runs(texts: list[bytes]) -> Iterator[tuple[list[bytes], list[tuple[int, int, int]]]]:
     """The words of each text and its runs as (start, length, period), by start and then period."""
-    numbers: dict[bytes, int] = {}
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__  # a new word gets the next number
     split = [text.split() for text in texts]
     sizes = np.array([len(words) for words in split], np.int64)
-    words = np.fromiter((numbers.setdefault(word, len(numbers)) for own in split for word in own), np.int64, sizes.sum())
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
     start, end, period = runs_of(words, np.repeat(np.arange(len(sizes)), sizes))
     order = np.lexsort((period, start))
     begins = np.cumsum(sizes) - sizes

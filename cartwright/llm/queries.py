@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import (bit_planes, interpolation, language, line_quality, packing, periodic_runs, phrases,
-                            sharding, simhash, vectors)
+from cartwright.llm import (bit_planes, interpolation, language, line_quality, merkle, packing, periodic_runs,
+                            phrases, sharding, simhash, vectors)
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table, read_tables
@@ -107,3 +107,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     F.floor(F.try_divide(1000 * best["length"], best["period"])).alias("exponent_milli"),
                     F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
                     F.sha2("found.kept", 256).alias("collapsed_sha256")))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Prove that documents belong to a dataset, as they were ``received``.
+
+    ``docs`` has the columns of documents and ``received``, the text as it arrived later.  One
+    hash tree covers all rows by language; a changed text leads to another root.
+    """
+    def leaf(text: str) -> Column:
+        return merkle.row_digest(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars", text)])
+
+    leaves = docs.select("doc_id", "lang", leaf("text").alias("leaf"), leaf("received").alias("claimed"))
+    proven = merkle.prove_rows(leaves, "lang", "doc_id", "leaf").withColumn(
+        "folded_root", merkle.fold(F.col("claimed"), F.col("proof")))
+    beside = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
