@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import (bit_planes, interpolation, language, line_quality, merkle, packing, periodic_runs,
-                            phrases, sharding, simhash, vectors)
+                            phrases, sharding, simhash, toxicity, vectors)
 from cartwright.llm.token_ids import tokenizer_path
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table, read_tables
@@ -70,6 +70,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from labelled ones; a fifth is held out to measure it."""
+    docs, labels = read_tables(spark, tables_dir, "documents", "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out(5, 0)))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"),
+                         toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of all documents, learned from those of known language; a third is held out to measure it."""
     docs = read_table(spark, tables_dir, "documents")
