@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 

@@ -157,10 +157,10 @@ def _weight(weights: dict[str, float], word: str) -> float:
 
 
 def _heaviest(weighed: Iterator[float], words: int) -> list[float]:
-    """What the regression sees of a text: its heaviest words, and how many words it has."""
+    """What the regression sees of a text: its heaviest words, also against its length.  Without heavy words all is 0."""
     top = nlargest(HEAVIEST, weighed)
     top += [0.0] * (HEAVIEST - len(top))
-    return [*top[:3], sum(top[3:5]) / 2, sum(top[5:]) / (HEAVIEST - 5), float(np.log1p(words))]
+    return [*top[:3], sum(top[3:5]) / 2, sum(top[5:]) / (HEAVIEST - 5), sum(top[:3]) / (1 + float(np.log1p(words)))]
 
 
 @dataclass(frozen=True)
