@@ -92,6 +92,11 @@ fct_orders = _relation("fct_orders")
 fct_products = _relation("fct_products")
 
 
+def src_geolocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged locations of zip code prefixes; no dimension or fact is built on them."""
+    return marts.src_geolocation(_raw(spark, tables_dir, "raw_geolocation"))
+
+
 # ---------------------------------------------------------------- analytics
 
 def seller_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,8 +32,6 @@ SUBSCRIBED = (BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC)
 DESERIALIZATION_ERROR = "Deserialization error"
 PROCESSING_ERROR = "Processing error"
 
-MAX_LONG = 2 ** 63 - 1
-
 # An array of the message and this mark parses only if the message is one whole JSON value.
 END_OF_VALUE = "end of value"
 EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z$"
@@ -100,8 +98,8 @@ def _kind_ok(name: str) -> Column:
     if kind == INTEGER:
         return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
     if kind == NUMBER:
-        return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-                          | t.startswith("DECIMAL"), F.lit(False))
+        number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        return F.coalesce(number & _typed(name).isNotNull(), F.lit(False))
     return F.coalesce((t == "STRING") & _typed(name).isNotNull(), F.lit(False))
 
 
@@ -113,7 +111,7 @@ def _typed(name: str) -> Column:
         return F.try_variant_get(F.col("_json"), f"$.{name}", "bigint")
     if kind == NUMBER:
         exact = F.try_variant_get(F.col("_json"), f"$.{name}", "decimal(38,10)")
-        return F.bround(exact, 2).cast(MONEY)
+        return F.bround(exact, 2).try_cast(MONEY)
     text = F.try_variant_get(F.col("_json"), f"$.{name}", "string")
     return F.when(text.rlike(EVENT_TIME), text.try_cast("timestamp"))
 
@@ -121,16 +119,19 @@ def _typed(name: str) -> Column:
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the parse state of each message: ``_bytes`` (NULL for a NULL
     value), ``_utf8``, ``_json`` (VARIANT or NULL), ``_object`` and
-    ``_ok_<field>`` flags, and the payload text for dead letters."""
+    ``_ok_<field>`` flags.
+
+    An amount too large for money is not of its type.  The parse is the
+    element of an exploded array: Spark copies neither filters nor expressions
+    through that, so each message is parsed once."""
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts
     text = F.col("value").cast("string")
-    parsed = (log.withColumn("_bytes", F.length("value"))
-              .withColumn("_utf8", F.is_valid_utf8(text))
-              .withColumn("_array", F.when(F.col("_utf8") & (F.col("_bytes") > 0), F.try_parse_json(
-                  F.concat(F.lit("["), text, F.lit(f', "{END_OF_VALUE}"]')))))
-              .withColumn("_json", F.when(
-                  F.try_variant_get("_array", "$[1]", "string") == END_OF_VALUE,
-                  F.variant_get("_array", "$[0]", "variant"))).drop("_array"))
+    parses = F.array(F.when(F.is_valid_utf8(text) & (F.length("value") > 0), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(f', "{END_OF_VALUE}"]')))))
+    whole = F.transform(parses, lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "string") == END_OF_VALUE, F.variant_get(both, "$[0]", "variant")))
+    parsed = (log.select("*", F.explode_outer(whole).alias("_json"))
+              .withColumns({"_bytes": F.length("value"), "_utf8": F.is_valid_utf8(text)}))
     parsed = parsed.withColumn("_object", F.coalesce(
         F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)))
     return parsed.select("*", *[_kind_ok(f).alias(f"_ok_{f}") for f in FIELD_KINDS])
@@ -187,14 +188,17 @@ def arrived_events(log: DataFrame, topic: str) -> DataFrame:
 def schema_profile(log: DataFrame) -> DataFrame:
     """Fields and JSON types that the messages of each topic carry, how often and since when.
 
-    Only messages that are one JSON object count.  A whole number of more than 38
-    digits is reported as ``number``."""
+    Only messages that are one JSON object count.  A number is an integer if it is
+    written with digits only, however many."""
     kind = F.schema_of_variant("value")
-    beyond_long = kind.endswith(",0)") & (F.abs(F.try_variant_get("value", "$", "decimal(38,0)")) > MAX_LONG)
+    # the last of repeated names counts, as in the parse; other numbers are written with a point or an exponent
+    written = F.try_element_at(F.filter(F.map_entries("_written"), lambda entry: entry["key"] == F.col("key")), F.lit(-1))["value"]
     json_type = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
                  .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
-                 .when((kind == "BIGINT") | beyond_long, "integer").otherwise("number"))
-    objects = parse_log(log).where("_object").select("topic", F.col("timestamp").alias("arrived_at"), "_json")
+                 .when(written.rlike("^-?[0-9]+$"), "integer").otherwise("number"))
+    objects = parse_log(log).where("_object").select(
+        "topic", F.col("timestamp").alias("arrived_at"), "_json",
+        F.from_json(F.col("value").cast("string"), "map<string,string>").alias("_written"))
     fields = objects.lateralJoin(log.sparkSession.tvf.variant_explode_outer(F.col("_json").outer()))
     counted = fields.groupBy("topic", F.col("key").alias("field"), json_type.alias("json_type")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"),

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.operators import reports
 from cartwright.plans import log_reports as lr
@@ -213,3 +214,36 @@ def test_schema_profile_tells_json_types_apart(spark):
              for row in eventlog.schema_profile(log).collect()}
     assert found == {("n", "integer"): (2, 0.5, 0, True), ("N", "integer"): (1, 0.25, 0, False), ("n ", "null"): (1, 0.25, 0, False),
                      ("n", "number"): (1, 0.25, 0, False), ("x", "array"): (1, 0.25, 0, False)}
+
+
+def test_numbers_are_integers_if_written_with_digits_only(spark):
+    written = {"20000000000000000000.0": "number", "1" * 45: "integer", "-7": "integer", "1e2": "number", "5.0": "number"}
+    log = made_up_log(spark, [(f'{{"f{at}": {number}}}', "10:00") for at, number in enumerate(written)])
+    found = {row["field"]: row["json_type"] for row in eventlog.schema_profile(log).collect()}
+    assert found == {f"f{at}": kind for at, kind in enumerate(written.values())}
+
+
+AMOUNTS = {"10.5": True, "9999999999999999.99": True, "1e17": False, "1e40": False, "-1e17": False, "1" * 21: False}
+
+
+def test_amounts_too_large_for_money_are_rejected_by_all_readers(spark):
+    log = made_up_log(spark, [(MESSAGE % (f'"{at}"', "10:05", amount), "10:06") for at, amount in enumerate(AMOUNTS)])
+    fits = {at for at, fit in enumerate(AMOUNTS.values()) if fit}
+    decoded = {row["source_offset"]: row["order_total"] for row in eventlog.decode_events(log, eventlog.ORDERS_TOPIC).collect()}
+    assert set(decoded) == fits and None not in decoded.values()
+    counts = eventlog.ingest_counts(log).first()
+    assert (counts["accepted"], counts["rejected"]) == (len(fits), len(AMOUNTS) - len(fits))
+    dead = [row for row in eventlog.dead_letters(log).collect() if row["consumer_group"] == "analytics"]
+    assert {row["source_offset"] for row in dead} == set(range(len(AMOUNTS))) - fits
+    # an optional amount that does not fit is null
+    unit = log.withColumn("value", F.replace(F.col("value").cast("string"), F.lit('"quantity"'), F.lit('"unit_price": 1e17, "quantity"')).cast("binary"))
+    assert {row["unit_price"] for row in eventlog.decode_events(unit, eventlog.ORDERS_TOPIC).collect()} == {None}
+
+
+@pytest.mark.parametrize("topic", eventlog.SUBSCRIBED)
+def test_each_message_is_parsed_once(spark, sf001, topic):
+    from cartwright.sources.tables import read_table
+    log = read_table(spark, sf001, "event_log")
+    for job in (eventlog.decode_events(log, topic), eventlog.dead_letters(log), eventlog.ingest_counts(log)):
+        plan = job._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json(") + plan.count("parseJson(") == 1

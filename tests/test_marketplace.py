@@ -10,7 +10,7 @@ JOBS = ["dim_customers", "dim_orders", "dim_sellers", "dim_product_category",
         "seller_monthly_revenue", "delivery_delay_by_state", "review_score_by_category",
         "payment_type_mix", "repeat_customers", "orders_without_payment",
         "order_payment_reconciliation", "seller_review_leaderboard", "marketplace_star_build",
-        "customer_cohorts", "shipping_routes"]
+        "customer_cohorts", "shipping_routes", "src_geolocation"]
 
 
 @pytest.mark.parametrize("name", JOBS)
