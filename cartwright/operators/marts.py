@@ -9,15 +9,15 @@ side on the join key before joining wherever the result allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.functions.geo import great_circle_km
 from cartwright.operators.fraud import latest_per_key
 from cartwright.operators.ordering import top_k, values_at_ranks
 from cartwright.schemas import MARKETPLACE_RAW, MONEY
 
 UNKNOWN = "unknown"
-EARTH_RADIUS_KM = 6371
 
 STAGING = {  # staging relation -> raw table it selects
     "src_customers": "raw_customers",
@@ -242,14 +242,9 @@ def shipping_routes(items: DataFrame, orders: DataFrame, customers: DataFrame, s
               .agg(F.count(F.lit(1)).alias("n"), F.sum("freight_value").alias("freight")))
     places = zip_places(geolocation)
     for side in ("seller", "customer"):
-        routes = routes.join(places.select(F.col("zip").alias(f"{side}_zip"), F.radians("lat").alias(f"{side}_lat"),
-                                           F.radians("lng").alias(f"{side}_lng")), f"{side}_zip", "left")
-
-    def half_sine(name: str) -> Column:
-        return F.pow(F.sin((F.col(f"seller_{name}") - F.col(f"customer_{name}")) / 2), 2)
-
-    chord = half_sine("lat") + F.cos("seller_lat") * F.cos("customer_lat") * half_sine("lng")
-    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.when(chord.isNotNull(), 1.0))))
+        routes = routes.join(places.select(F.col("zip").alias(f"{side}_zip"), F.col("lat").alias(f"{side}_lat"),
+                                           F.col("lng").alias(f"{side}_lng")), f"{side}_zip", "left")
+    km = great_circle_km(*[F.col(name) for name in ("seller_lat", "seller_lng", "customer_lat", "customer_lng")])
     located = F.sum(F.when(F.col("km").isNotNull(), F.col("n")))
     return (routes.withColumn("km", km).groupBy("seller_state", "customer_state")
             .agg(F.sum("n").alias("items"), (F.sum("freight").cast("double") / F.sum("n")).alias("avg_freight"),

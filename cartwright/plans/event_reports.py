@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.windows import DEFAULT_WINDOW
 from cartwright.operators import events as ev
-from cartwright.operators import activity, fraud, journeys, reports
+from cartwright.operators import activity, anomalies, fraud, journeys, order_flow, reports, visits
 from cartwright.operators import summaries as s
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
@@ -239,6 +239,39 @@ def dedup_replayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- order flow, visits, anomalies
+
+def orders_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_flow.orders_in_progress(_t(spark, tables_dir, "order_events"))
+
+
+def order_status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_flow.order_status_paths(_t(spark, tables_dir, "order_events"))
+
+
+def browsing_visits(spark: SparkSession, tables_dir: str, idle: str = "30 minutes") -> DataFrame:
+    return visits.browsing_visits(_t(spark, tables_dir, "behavior_events"), idle)
+
+
+def metric_anomalies(spark: SparkSession, tables_dir: str, times: float = 5.0) -> DataFrame:
+    """Hours whose traffic, orders or revenue are far from normal for that hour of the day."""
+    return anomalies.metric_anomalies(fill_empty_windows(spark, tables_dir, "1 hour"), times)
+
+
+def order_value_drift(spark: SparkSession, tables_dir: str, baseline_days: int = 14) -> DataFrame:
+    """Days whose order values differ from the weeks before; daily summaries are stored first."""
+    path = f"{work_folder(spark, 'order-values')}/days"
+    anomalies.store_daily_values(_t(spark, tables_dir, "order_events"), path)
+    return anomalies.order_value_drift(spark, path, baseline_days)
+
+
+def category_audiences(spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Users shared by pairs of categories from ``first`` to ``last`` day; daily summaries are stored first."""
+    path = f"{work_folder(spark, 'audiences')}/days"
+    anomalies.store_daily_audiences(_t(spark, tables_dir, "behavior_events"), path)
+    return anomalies.category_audiences(spark, path, first, last)
+
+
 # ---------------------------------------------------------------- customer journeys
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

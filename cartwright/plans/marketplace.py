@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators import history, marts
+from cartwright.operators import history, marts, places
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
@@ -145,3 +145,15 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipping_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.shipping_routes(*(_raw(spark, tables_dir, n) for n in (
         "raw_order_items", "raw_orders", "raw_customers", "raw_sellers", "raw_geolocation")))
+
+
+def nearest_sellers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return places.nearest_sellers(*(_raw(spark, tables_dir, n) for n in ("raw_customers", "raw_sellers", "raw_geolocation")), k)
+
+
+def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name for the spellings of each city among customers, sellers and locations."""
+    tables = {"raw_customers": "customer", "raw_sellers": "seller", "raw_geolocation": "geolocation"}
+    return places.city_spellings(reduce(DataFrame.unionByName, [
+        _raw(spark, tables_dir, name).select(F.col(f"{who}_state").alias("state"), F.col(f"{who}_city").alias("city"),
+                                             F.col(f"{who}_zip_code_prefix").alias("zip")) for name, who in tables.items()]))

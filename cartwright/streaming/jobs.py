@@ -189,6 +189,24 @@ def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFA
     return landing.rows()
 
 
+def stream_unsettled_payments(spark: SparkSession, tables_dir: str, within: str = "30 minutes", root: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """Watch payments for those that neither succeed nor fail in time.
+
+    Every batch stores one part per payment it has events of.  Parts add up to the same outcome in
+    any order, so nothing is too late to count and no event is read twice; a batch that is repeated
+    after a crash replaces its own parts.
+    """
+    root = root or work_folder(spark, "unsettled-payments")
+    stream = _streams(spark, tables_dir, ["payment_events"], files_per_trigger)["payment_events"]
+    run_available(stream, f"{root}/checkpoint",
+                  lambda batch, batch_id: write_batch(activity.payment_outcomes(batch), f"{root}/outcomes", batch_id))
+    parts = read_if_exists(spark, f"{root}/outcomes")
+    if parts is None:  # no event yet
+        parts = activity.payment_outcomes(spark.createDataFrame([], PAYMENT))
+    return activity.unsettled_payments(activity.merged_outcomes(parts), within)
+
+
 # ---------------------------------------------------------------- log ingest
 
 def ingest_event_log(spark: SparkSession, tables_dir: str, root: str | None = None,

@@ -102,3 +102,14 @@ def test_order_payments_match_reference_sql(spark, odd):
     found = jobs.stream_order_payments(spark, odd)
     assert_matches_sql(found.select("order_id", "placed_at", "cancelled", "order_total", "payments", "paid_at", "paid",
                                     "refunded"), odd, "stream_order_payments")
+
+
+def test_unsettled_payments_whatever_the_batches(spark, odd, split_tables):
+    assert_matches_sql(jobs.stream_unsettled_payments(spark, odd), odd, "unsettled_payments")
+    tables, add_rest = split_tables
+    root = work_folder(spark, "test-unsettled")
+    for grow in (lambda: None, add_rest, lambda: None):  # later files may settle payments; the third run finds nothing new
+        grow()
+        found = jobs.stream_unsettled_payments(spark, tables, root=root, files_per_trigger=1)
+        _same(found, jobs.stream_unsettled_payments(spark, tables))
+    assert found.count() > 0
