@@ -1,10 +1,8 @@
-"""Incremental loads: high-water selection and keyed merges.
+"""Incremental loads: what is newer than a table's high-water mark.
 
 A load keeps only rows strictly newer than the newest row already in the
-target (rows at or before the mark are skipped even if they differ), then
-upserts them by key: a matching target row is replaced by the load row in
-every column, the rest are inserted.  An empty or missing target takes the
-whole load.  The high-water mark is the one value collected to the driver; it
+target; rows at or before the mark are skipped even if they differ.  An empty
+or missing target takes the whole load.  The high-water mark is the one value collected to the driver; it
 becomes a literal filter that Spark pushes into the Parquet scan.
 """
 
@@ -25,17 +23,3 @@ def rows_after_high_water(target: DataFrame | None, load: DataFrame, column: str
     """Rows of ``load`` strictly newer than the target's newest ``column``."""
     mark = high_water_mark(target, column)
     return load if mark is None else load.where(F.col(column) > F.lit(mark).cast(target.schema[column].dataType))
-
-
-def merge_by_key(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
-    """Upsert: delta rows replace target rows with an equal key; others are
-    inserted.  ``delta`` must hold one row per key."""
-    if target is None:
-        return delta
-    kept = target.join(delta.select(key), key, "left_anti")
-    return kept.unionByName(delta.select(*target.columns))
-
-
-def incremental_merge(target: DataFrame | None, load: DataFrame, key: str, mark_column: str) -> DataFrame:
-    """High-water selection followed by the keyed upsert."""
-    return merge_by_key(target, rows_after_high_water(target, load, mark_column), key)

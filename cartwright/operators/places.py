@@ -15,6 +15,7 @@ from cartwright.operators.marts import zip_places
 from cartwright.session import work_folder
 
 FIRST_RING_KM = 25.0
+WIDER = 4
 
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -34,7 +35,7 @@ def nearest_sellers(customers: DataFrame, sellers: DataFrame, geolocation: DataF
 
     Places are points in space, sorted into the cells of a grid, so neither the date line nor the
     poles are edges.  Each prefix looks at its cell and those around it.  If it finds ``k`` sellers
-    no further than a cell is wide, no other can be closer; if not, it looks again in a grid of twice
+    no further than a cell is wide, no other can be closer; if not, it looks again in a grid of four times
     the width.  Of the sellers at one prefix only the first ``k`` can matter.
     """
     spark, folder = customers.sparkSession, work_folder(customers.sparkSession, "nearest-sellers")
@@ -69,7 +70,7 @@ def nearest_sellers(customers: DataFrame, sellers: DataFrame, geolocation: DataF
         waiting = spark.read.parquet(f"{folder}/waiting-{number}")
         if waiting.isEmpty():
             break
-        ring_km, number = 2 * ring_km, number + 1
+        ring_km, number = WIDER * ring_km, number + 1
     return reduce(DataFrame.unionByName, found).select(F.col("zip").alias("customer_zip_code_prefix"), "rank", "seller_id", "km")
 
 

@@ -6,8 +6,8 @@ One run does what the scheduled warehouse job does:
 1. load the exporter's rows (analytics and inventory summaries stamped with
    their window end, fraud alerts stamped with their time) into raw tables;
 2. stage them: rename the time columns; keep the newest row of each alert;
-3. merge each fact incrementally (high-water mark, then keyed upsert) and
-   write it as a new version in one atomic replace;
+3. merge each fact incrementally (high-water mark, then keyed upsert), writing
+   only the days that change, in one atomic step;
 4. rebuild the three dimensions from the facts;
 5. snapshot the alerted users (history keyed on the user id);
 6. run the declared data tests.
@@ -30,8 +30,8 @@ from cartwright.operators import fraud, history, incremental, quality, reports,
 from cartwright.plans.log_reports import arrived_events
 from cartwright.session import work_folder
 from cartwright.sources.eventlog import BEHAVIOR_TOPIC, ORDERS_TOPIC, PAYMENTS_TOPIC
-from cartwright.sources.tables import read_table
-from cartwright.sources.versioned import VersionedTable
+from cartwright.sources.tables import read_table, read_tables
+from cartwright.sources.versioned import DatedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,10 @@ class EventWarehouse:
     def __init__(self, spark: SparkSession, root: str, width: str = DEFAULT_WINDOW):
         self.spark, self.root, self.width = spark, root.rstrip("/"), width
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str) -> VersionedTable | DatedTable:
+        """Facts are stored by day; all other tables are small and written whole."""
+        if name in FACT_KEYS:
+            return DatedTable(self.spark, f"{self.root}/{name}", FACT_KEYS[name][1])
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def read(self, name: str) -> DataFrame | None:
@@ -127,8 +130,9 @@ class EventWarehouse:
             key, mark = FACT_KEYS[fact]
             staged = stage(self.table(raw_name).replace(exports[raw_name]))
             staged.createOrReplaceTempView(fact.replace("fct_", "stg_"))
-            target = None if full_refresh else self.read(fact)
-            facts[fact] = self.table(fact).replace(incremental.incremental_merge(target, staged, key, mark))
+            table = self.table(fact)
+            facts[fact] = table.replace(staged) if full_refresh else table.merge(
+                incremental.rows_after_high_water(table.read(), staged, mark), key)
         makers = {
             "dim_users": lambda: reports.dim_users(facts["fct_fraud"]),
             "dim_warehouses": lambda: reports.dim_warehouses(facts["fct_inventory"]),
@@ -271,6 +275,22 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def fact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which days of each fact the second of the month's runs wrote anew, and their rows before and after it."""
+    first, second = MONTH_REPLAY
+    warehouse = build_warehouse(spark, tables_dir, STAGING, [first])
+    before = {fact: warehouse.table(fact).days() for fact in STAGING}
+    warehouse.run(*read_tables(spark, tables_dir, "behavior_events", "order_events", "payment_events"), second, STAGING)
+    parts = []
+    for fact, old in before.items():
+        old = old.select("day", F.col("load").alias("old_load"), F.col("rows").alias("rows_before"))
+        both = old.join(warehouse.table(fact).days().withColumnRenamed("rows", "rows_after"), "day", "full_outer")
+        parts.append(both.select(F.lit(fact).alias("fact"), "day", F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+                                 F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+                                 (~F.col("load").eqNullSafe(F.col("old_load"))).alias("rewritten")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fraud_alert_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment, the alerts it raised and the one that the fraud fact kept after the month's runs."""
     return fraud.alert_lifecycle(read_table(spark, tables_dir, "payment_events"), fct_fraud(spark, tables_dir))

@@ -4,11 +4,12 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.operators import incremental, quality
 from cartwright.plans import event_warehouse as ew
 from cartwright.session import work_folder
-from cartwright.sources.versioned import VersionedTable
+from cartwright.sources.versioned import DatedTable, VersionedTable
 from tests.helpers import assert_matches_sql
 
 
@@ -36,6 +37,58 @@ def test_a_table_can_be_replaced_after_an_unfinished_write(spark):
     assert table.versions() == [1, 3]
 
 
+def dated_rows(spark, *rows):
+    return spark.createDataFrame(rows, "id string, at string, value int").withColumn("at", F.col("at").cast("timestamp_ntz"))
+
+
+def test_a_load_writes_only_the_days_that_it_changes(spark):
+    table = DatedTable(spark, f"{work_folder(spark, 'test-dated')}/fact", "at")
+    assert table.read() is None
+    assert table.merge(dated_rows(spark, ("x", "2026-03-01", 0)).limit(0), "id").count() == 0
+    table.merge(dated_rows(spark, ("a", "2026-03-01 10:00:00", 1), ("b", "2026-03-02 10:00:00", 1), ("c", "2026-03-03 10:00:00", 1),
+                           ("d", "2026-03-03 11:00:00", 1)), "id")
+    first = table.loads.current_version()
+    load = dated_rows(spark, ("b", "2026-03-04 10:00:00", 2), ("d", "2026-03-04 11:00:00", 2), ("e", "2026-03-04 12:00:00", None))
+    found = sorted((row["id"], row["at"].day, row["value"]) for row in table.merge(load, "id").collect())
+    assert found == [("a", 1, 1), ("b", 4, 2), ("c", 3, 1), ("d", 4, 2), ("e", 4, None)]
+    days = {row["day"].day: (row["load"] - first, row["rows"]) for row in table.days().collect()}
+    assert days == {1: (0, 1), 3: (1, 1), 4: (1, 3)}  # the second day lost its only row
+    version = table.manifest.current_version()
+    assert table.merge(load.limit(0), "id").count() == 5 and table.manifest.current_version() == version
+
+
+def test_a_load_cut_off_by_a_crash_shows_nothing(spark, monkeypatch):
+    table = DatedTable(spark, f"{work_folder(spark, 'test-dated-crash')}/fact", "at")
+    table.merge(dated_rows(spark, ("a", "2026-03-01", 1)), "id")
+    load = dated_rows(spark, ("a", "2026-03-02", 2), ("b", "2026-03-02", 2))
+
+    def crash(_):
+        raise RuntimeError("lost before the manifest was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table.manifest, "replace", crash)
+        with pytest.raises(RuntimeError):
+            table.merge(load, "id")
+    assert [row["value"] for row in table.read().collect()] == [1]
+    assert table.merge(load, "id").count() == 2
+
+
+def test_partitions_of_facts_tell_what_the_second_run_changed(spark, odd):
+    found = ew.fact_partitions(spark, odd).collect()
+    tables = [spark.read.parquet(f"{odd}/{name}.parquet") for name in ("behavior_events", "order_events", "payment_events")]
+    warehouse = ew.EventWarehouse(spark, work_folder(spark, "test-partitions"))
+    states = [{fact: warehouse.run(*tables, run, ew.STAGING)[fact].collect() for fact in ew.STAGING} for run in ew.MONTH_REPLAY]
+    expected = {}
+    for fact, (_, time) in ew.FACT_KEYS.items():
+        before, after = ({day: {row for row in state[fact] if row[time].date() == day} for day in {row[time].date() for row in state[fact]}}
+                         for state in states)
+        for day in before.keys() | after.keys():
+            own, new = before.get(day, set()), after.get(day, set())
+            expected[fact, day] = (len(own), len(new), own != new)
+    assert {(row["fact"], row["day"]): (row["rows_before"], row["rows_after"], row["rewritten"]) for row in found} == expected
+    assert {row["rewritten"] for row in found} == {True, False}
+
+
 def test_a_relation_builds_only_its_own_facts_and_stages_views(spark, odd):
     warehouse = ew.build_warehouse(spark, odd, ["dim_users"])
     assert warehouse.read("fct_analytics") is None and warehouse.read("fct_fraud") is not None
