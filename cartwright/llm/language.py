@@ -11,7 +11,6 @@ bits lets one expect by chance is taken off.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +22,12 @@ from pyspark.sql import functions as F
 from cartwright.session import work_folder
 
 GRAM_BYTES = 4
-SLOT_BITS = 21
+LEAST_SLOT_BITS, MOST_SLOT_BITS = 21, 24
+SLOTS_PER_PAIR = 4
 LEAST_SHARE = 0.4
 CHUNK_BYTES = 4_000_000
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BLANKED = bytes(b if chr(b).isalpha() or b >= 0x80 else 0x20 for b in range(256))
 
 
@@ -41,8 +40,8 @@ def grams(text: str) -> np.ndarray:
     return found
 
 
-def _slots(values: np.ndarray, multiplier: int) -> np.ndarray:
-    return (values.astype(np.uint64) * np.uint64(multiplier)) >> np.uint64(64 - SLOT_BITS)
+def _slots(values: np.ndarray, multiplier: int, slot_bits: int) -> np.ndarray:
+    return (values.astype(np.uint64) * np.uint64(multiplier)) >> np.uint64(64 - slot_bits)
 
 
 @dataclass(frozen=True)
@@ -54,17 +53,18 @@ class LanguageFilter:
 
     def __post_init__(self):
         bits = np.unpackbits(self.table, axis=1, bitorder="little")[:, :len(self.languages)]
-        object.__setattr__(self, "by_chance", bits.mean(axis=0) ** len(MULTIPLIERS))
+        object.__setattr__(self, "by_chance", np.minimum(bits.mean(axis=0) ** len(MULTIPLIERS), 0.999))  # never full
+        object.__setattr__(self, "slot_bits", len(self.table).bit_length() - 1)
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its share of the evidence; ``und`` and 0 without letters or evidence."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         hits, n = np.zeros(len(self.languages)), 0
         found = grams(text)
         for at in range(0, len(found), CHUNK_BYTES):
             part = found[at:at + CHUNK_BYTES]
-            common = self.table[_slots(part, MULTIPLIERS[0])] & self.table[_slots(part, MULTIPLIERS[1])]
+            common = np.bitwise_and(*[self.table[_slots(part, multiplier, self.slot_bits)] for multiplier in MULTIPLIERS])
             for byte in range(common.shape[1]):
                 seen = np.bincount(common[:, byte], minlength=256)
                 bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -106,8 +106,8 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_languages(docs: DataFrame) -> LanguageFilter:
     """Fit the filter on all ``docs`` (text, lang); rows with a null in either are left out.
 
-    What reaches the driver is the list of languages and the table, whose size
-    is fixed.
+    What reaches the driver is the list of languages and the table.  It has four slots
+    for each n-gram of a language, up to a fixed number of slots.
     """
     known = docs.select("text", "lang").dropna()
     counts = (known.mapInPandas(_count_grams, "lang string, gram long, n long")
@@ -117,20 +117,22 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
     counts = docs.sparkSession.read.parquet(folder)
     totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     languages = sorted(totals)
-    table = np.zeros((1 << SLOT_BITS, max(-(-len(languages) // 8), 1)), np.uint8)
     if not languages:
-        return LanguageFilter([], table)
+        return LanguageFilter([], np.zeros((1, 1), np.uint8))
     numbers = F.create_map(*[F.lit(x) for name in languages for x in (name, languages.index(name))])
     sizes = F.create_map(*[F.lit(x) for name in languages for x in (name, float(totals[name]))])
     shares = (counts.withColumns({"share": F.col("n") / sizes[F.col("lang")], "language": numbers[F.col("lang")]})
               .groupBy("gram").agg(F.collect_list(F.struct("language", "share")).alias("by"), F.max("share").alias("most"))
               .select("gram", F.explode(F.filter("by", lambda x: x["share"] >= LEAST_SHARE * F.col("most")))
                       .alias("x")).select("gram", "x.language"))
+    per_language = shares.groupBy("language").count().agg(F.max("count")).first()[0]
+    slot_bits = min(max((SLOTS_PER_PAIR * per_language).bit_length(), LEAST_SLOT_BITS), MOST_SLOT_BITS)
+    table = np.zeros((1 << slot_bits, -(-len(languages) // 8)), np.uint8)
 
     def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for multiplier in MULTIPLIERS:
-                yield pd.DataFrame({"slot": _slots(frame["gram"].to_numpy(), multiplier).astype(np.int64),
+                yield pd.DataFrame({"slot": _slots(frame["gram"].to_numpy(), multiplier, slot_bits).astype(np.int64),
                                     "byte": frame["language"] // 8, "bit": 2 ** (frame["language"] % 8)})
 
     bits = (shares.mapInPandas(slots, "slot long, byte int, bit int")
@@ -140,7 +142,10 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
 
 
 def language_of(text: Column, learned: LanguageFilter) -> Column:
-    """The language of a text, as a struct of lang_pred and score."""
+    """The language of a text, as a struct of lang_pred and score.
+
+    Null and empty texts and those without a letter are undetermined, with score 0; numerals
+    like a half or a raised two are no letters.  Texts are read whole, in pieces."""
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([learned.identify(text) for text in texts], columns=["lang_pred", "score"])

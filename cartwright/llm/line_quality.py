@@ -10,6 +10,7 @@ documents, so a document's lines learn its label.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 6000
+SAMPLE_LINES = 64
 ROUNDS = 150
 LETTERS = bytes(b for b in range(256) if chr(b).isascii() and chr(b).isalpha() or b >= 0x80)
 CAPITALS = bytes(range(0x41, 0x5B))
@@ -118,19 +120,28 @@ def fit(features: np.ndarray, sizes: np.ndarray, good: np.ndarray, penalty: floa
     return LineModel(mean, scale, values[:-4], values[-4:].reshape(2, 2))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LineModel:
+def _passage(text: str | None, lines: int) -> str:
+    """So many neighbouring lines of a text, from a place that depends on the text alone."""
+    parts = (text or "").split("\n")
+    first = crc32(text.encode()) % (len(parts) - lines + 1) if len(parts) > lines else 0
+    return "\n".join(parts[first:first + lines])
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                  sample_lines: int = SAMPLE_LINES) -> LineModel:
     """Fit the field on ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
-    At most ``sample_docs`` labels are used, picked by a hash of their doc_id;
-    their lines' features are computed where the texts are.  Null labels are left
-    out.  Without any label every document scores one half.
+    At most ``sample_docs`` labels are used, picked by a hash of their doc_id, and of
+    each document at most ``sample_lines`` neighbouring lines, from a place that its
+    checksum picks; so what reaches the driver is bounded.  The lines' features are
+    computed where the texts are.  Null labels are left out.  Without any label every document scores one half.
     """
     picked = (labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
 
     @F.pandas_udf("features binary, lines long")
     def lines(texts: pd.Series) -> pd.DataFrame:
-        found = [document_lines(text)[0] for text in texts]
+        found = [document_lines(_passage(text, sample_lines))[0] for text in texts]
         return pd.DataFrame({"features": [part.tobytes() for part in found], "lines": [len(part) for part in found]})
 
     width = document_lines("")[0].shape[1]
@@ -142,7 +153,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
 
 
 def quality(text: Column, model: LineModel) -> Column:
-    """The quality of a text by ``model``, 0 to 1."""
+    """The quality of a text by ``model``, 0 to 1.
+
+    Texts are read whole.  A null or empty text is one empty line and gets that line's score."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts))

@@ -114,13 +114,14 @@ def _pack_group(frame: pd.DataFrame, capacity: int, number: int) -> pd.DataFrame
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (doc_id, piece, length and any other columns).
+    """Add sequence_id and offset to ``pieces`` (doc_id, piece, start, length and any other columns).
 
-    Lengths are 1 to ``capacity``.  Rows that repeat are separate pieces.  Every
+    Columns that have these names, or are called released or pack_group, are replaced.  Lengths are 1 to ``capacity``.  Rows that repeat are separate pieces.  Every
     piece keeps its row; nothing is dropped.  Each round is written to the shared
     work folder, which also bounds what a lost executor costs.
     """
     spark, folder = pieces.sparkSession, work_folder(pieces.sparkSession, "packing")
+    pieces = pieces.drop("sequence_id", "offset", "released", "pack_group")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     added = "pack_group long, sequence_id long, offset long, released boolean"
     pieces.write.parquet(f"{folder}/pieces")

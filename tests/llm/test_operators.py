@@ -193,7 +193,7 @@ def test_learned_scores_hold_on_held_out_documents(spark, nothing):
     learned = language.learn_languages(table.where("doc_id % 2 = 0"))
     found = table.where("doc_id % 2 = 1").select("lang", language.language_of(F.col("text"), learned).alias("found"))
     assert found.agg(F.avg((F.col("lang") == F.col("found.lang_pred")).cast("int"))).first()[0] > 0.95
-    assert learned.identify("12 !?") == learned.identify(None) == ("und", 0.0)
+    assert learned.identify("12 !?") == learned.identify("½ ²²") == learned.identify(None) == ("und", 0.0)
     assert 0 <= model.score([None])[0] <= 1 and language.learn_languages(
         nothing.withColumn("lang", F.lit("en"))).identify("words")[0] == "und"
 
