@@ -262,17 +262,16 @@ def ranked_breakdowns(behavior: DataFrame, orders: DataFrame, payments: DataFram
                       width: str = DEFAULT_WINDOW) -> DataFrame:
     """Full descending rankings per window of actions, devices, order
     statuses, payment statuses and warehouses."""
-    distinct_orders = distinct_events(orders, "timestamp", *INVENTORY_ORDER_FIELDS)
+    all_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in INVENTORY_ORDER_FIELDS])
     parts = [
         window_long(strict_behavior(behavior, "action", "device"), width,
                     [("action", F.col("action")), ("device", F.col("device"))]),
-        window_long(distinct_orders.where(F.col("status").isNotNull()), width,
-                    [("order_status", F.col("status"))]),
+        # both breakdowns of an order event come from one pass over the distinct events
+        window_long(distinct_events(orders, "timestamp", *INVENTORY_ORDER_FIELDS), width,
+                    [("order_status", F.col("status")), ("warehouse", F.when(all_present, F.col("warehouse_id")))])
+        .where(F.col("key").isNotNull()),
         window_long(distinct_events(payments.where(F.col("status").isNotNull()), "timestamp", "status"), width,
                     [("payment_status", F.col("status"))]),
-        window_long(distinct_orders.where(reduce(lambda a, b: a & b,
-                                                 [F.col(c).isNotNull() for c in INVENTORY_ORDER_FIELDS])),
-                    width, [("warehouse", F.col("warehouse_id"))]),
     ]
     counts = keyed_counts(reduce(DataFrame.unionByName, parts))
     return ranked(counts, "events").select(

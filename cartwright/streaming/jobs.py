@@ -2,9 +2,8 @@
 
 Each job reads its inputs as streams, processes everything available (a
 bounded replay, ``availableNow``), summarises the windows that changed and
-returns its output table read back.  ``run_continuously`` with
-``WindowedLanding.process`` does the same every minute in a long-running query.  Every job keeps its
-checkpoint and tables under one folder; passing the same folder again
+returns its output table read back.  ``export_analytics_continuously`` does
+the same every minute in a long-running query.  Every job keeps its checkpoint and tables under one folder; passing the same folder again
 resumes from the checkpoint.
 """
 
@@ -15,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwright.functions.windows import DEFAULT_WINDOW, utc_wall_clock
 from cartwright.operators import fraud as fr
@@ -24,8 +24,9 @@ from cartwright.schemas import MONEY, PAYMENT
 from cartwright.session import work_folder
 from cartwright.sources import eventlog
 from cartwright.sources.csvio import export_csv
+from cartwright.sources.publish import write_messages
 from cartwright.sources.tables import table_path
-from cartwright.streaming.landing import WindowedLanding, read_if_exists, run_available, write_batch
+from cartwright.streaming.landing import WindowedLanding, read_if_exists, run_available, run_continuously, write_batch
 from cartwright.streaming.sources import EVENT_SCHEMAS, read_event_stream, read_topics, tagged_union
 
 BEHAVIOR_COLUMNS = {"event_id": "string", "timestamp": "timestamp", "user_id": "string",
@@ -51,11 +52,8 @@ def _export_rows(rows: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- window exports
 
-def stream_analytics_export(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
-                            root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream behaviour and order events into analytics summary rows, one
-    current row per window, and export them as CSV."""
-    root = root or work_folder(spark, "analytics-export")
+def _analytics(spark: SparkSession, tables_dir: str, width: str, root: str,
+               files_per_trigger: int | None = None) -> tuple[DataFrame, WindowedLanding]:
     columns = {**BEHAVIOR_COLUMNS, **ORDER_COLUMNS}
     stream = tagged_union(_streams(spark, tables_dir, ["behavior_events", "order_events"],
                                    files_per_trigger), columns)
@@ -63,12 +61,30 @@ def stream_analytics_export(spark: SparkSession, tables_dir: str, width: str = D
     def summarize(landed: DataFrame) -> DataFrame:
         return summaries.analytics_summary(_of(landed, "behavior_events"), _of(landed, "order_events"), width)
 
-    landing = WindowedLanding(spark, root, width, summarize, _export_rows)
+    return stream, WindowedLanding(spark, root, width, summarize, _export_rows)
+
+
+def stream_analytics_export(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
+                            root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream behaviour and order events into analytics summary rows, one
+    current row per window, and export them as CSV."""
+    root = root or work_folder(spark, "analytics-export")
+    stream, landing = _analytics(spark, tables_dir, width, root, files_per_trigger)
     run_available(stream, f"{root}/checkpoint", landing.land)
     landing.emit()
     return landing.rows()
 
 
+def export_analytics_continuously(spark: SparkSession, tables_dir: str, root: str, width: str = DEFAULT_WINDOW,
+                                  every: str = "60 seconds") -> tuple[StreamingQuery, WindowedLanding]:
+    """Start the analytics export as a query that runs until it is stopped.
+
+    Every minute it exports the current rows of the windows that new events changed.  Returns
+    the query, and the landing whose ``rows`` are the summary so far."""
+    stream, landing = _analytics(spark, tables_dir, width, root)
+    return run_continuously(stream, f"{root}/checkpoint", landing.process, every), landing
+
+
 def stream_inventory_export(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
                             root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Stream order events into inventory summary rows, one per window."""
@@ -117,16 +133,20 @@ PAYMENT_COLUMNS = {f.name: f.dataType.simpleString() for f in PAYMENT.fields}
 
 class AlertPublisher:
     """Raise alerts for newly landed payments, publish them keyed by user and
-    append export rows; every output is written under the batch's id."""
+    append export rows; every output is written under the batch's id.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    With ``bootstrap_servers`` the messages go to Kafka's alerts topic, at least once."""
+
+    def __init__(self, spark: SparkSession, root: str, bootstrap_servers: str | None = None):
+        self.spark, self.root, self.bootstrap_servers = spark, root, bootstrap_servers
 
     def publish(self, new_payments: DataFrame, batch_id) -> None:
         alerts = fr.fraud_alerts(new_payments, keep_event_id=True).cache()
         write_batch(alerts, f"{self.root}/alerts", batch_id)
-        # The alerts topic: JSON keyed by user; Kafka with acks=all in production.
-        write_batch(fr.alert_messages(alerts), f"{self.root}/alerts_topic", batch_id)
+        if self.bootstrap_servers:
+            write_messages(fr.alert_messages(alerts), bootstrap_servers=self.bootstrap_servers)
+        else:
+            write_batch(fr.alert_messages(alerts), f"{self.root}/alerts_topic", batch_id)
         export = alerts.select(utc_wall_clock(F.current_timestamp()).alias("timestamp"),
                                *[c for c in fr.ALERT_COLUMNS])
         write_batch(export, f"{self.root}/alert_exports", batch_id)
@@ -140,14 +160,14 @@ class AlertPublisher:
 
 
 def stream_fraud_alerts(spark: SparkSession, tables_dir: str, root: str | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Raise and publish alerts as payments arrive; replays give one alert
     and a restart never repeats one."""
     root = root or work_folder(spark, "fraud-alerts")
     stream = tagged_union(_streams(spark, tables_dir, ["payment_events"], files_per_trigger),
                           PAYMENT_COLUMNS)
     landing = WindowedLanding(spark, root, DEFAULT_WINDOW, lambda df: df)
-    publisher = AlertPublisher(spark, root)
+    publisher = AlertPublisher(spark, root, bootstrap_servers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         publisher.publish(landing.land(batch, batch_id), batch_id)
@@ -157,7 +177,8 @@ def stream_fraud_alerts(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFAULT_WINDOW,
-                         root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+                         root: str | None = None, files_per_trigger: int | None = None,
+                         bootstrap_servers: str | None = None) -> DataFrame:
     """The fraud monitor as one stream: alerts published as payments arrive,
     rejected payments to the dead-letter table, one report row per window."""
     root = root or work_folder(spark, "fraud-monitor")
@@ -171,7 +192,7 @@ def stream_fraud_monitor(spark: SparkSession, tables_dir: str, width: str = DEFA
                                        fr.fraud_alerts(payments), width)
 
     landing = WindowedLanding(spark, root, width, summarize)
-    publisher = AlertPublisher(spark, root)
+    publisher = AlertPublisher(spark, root, bootstrap_servers)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = landing.land(batch, batch_id)

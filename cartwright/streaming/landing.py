@@ -10,7 +10,8 @@ Each micro-batch (``foreachBatch``) is
    and the anti-join ignores its own partition.
 
 An emission then summarises the windows (or orders, or other keys) that events
-landed since the last emission belong to, whole, under the id of the newest batch it covers.  A
+landed since the last emission belong to, whole, under the id of the newest batch it covers;
+for windows it reads only the days that they lie on.  A
 window that late events changed gets a new row; the newest row of a window
 counts and the older ones stay for audits.  No event is dropped as late.  A
 bounded replay emits once, when its input is exhausted; a continuous query
@@ -25,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.windows import utc_day, window_start
+from cartwright.functions.windows import utc_day, width_interval, window_start
 from cartwright.sources.versioned import path_exists
 
 
@@ -62,7 +63,7 @@ class WindowedLanding:
                  export: Callable[[DataFrame, str], None] | None = None, key: str | None = None):
         self.spark, self.root, self.width = spark, root.rstrip("/"), width
         self.summarize, self.export = summarize, export
-        self.key = key or "window_start"
+        self.windowed, self.key = key is None, key or "window_start"
         self.key_of_event = F.col(key) if key else window_start("timestamp", width)
         self.landed_path = f"{self.root}/landed"
         self.rows_path = f"{self.root}/rows"
@@ -92,11 +93,19 @@ class WindowedLanding:
             landed = read_if_exists(self.spark, self.landed_path).withColumn(
                 "event_key", self.key_of_event)
             changed = landed.where(F.col("batch_id") > emitted).select("event_key").distinct()
+            if self.windowed:
+                landed = landed.where(F.col("day").isin(self._days_of(changed)))
             events = landed.join(changed, "event_key", "left_semi").drop("event_key", "batch_id", "day")
             write_batch(self.summarize(events), self.rows_path, newest)
         if self.export is not None:
             self._export_rest()
 
+    def _days_of(self, windows: DataFrame) -> list:
+        """The days that some windows lie on: a list short enough to pick the partitions that are read."""
+        end = F.col("event_key") + width_interval(self.width) - F.expr("INTERVAL 0.000001 SECOND")
+        days = F.explode(F.sequence(utc_day("event_key"), utc_day(end)))
+        return [day for (day,) in windows.select(days).distinct().collect()]
+
     def _export_rest(self) -> None:
         rows = read_if_exists(self.spark, self.rows_path)
         if rows is None:

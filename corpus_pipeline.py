@@ -3,6 +3,9 @@
 Every stage reads what the one before it kept.  Results between stages are
 written as Parquet in the shared work folder, so a stage that fails can run again
 without the ones before it.
+
+Extra columns of the documents are kept until the last stage.  Null, empty and blank
+texts go with the language stage, which finds no letters in them.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose lines look like those of documents labelled good."""
+    """Documents whose lines look like those of documents labelled good; repeated rows get the same verdict."""
     model = line_quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(line_quality.quality(F.col("text"), model) >= LEAST_QUALITY)
 
@@ -33,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id."""
+    """One document of each group of near copies, the one with the smallest doc_id; of repeated rows one is kept."""
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
@@ -47,9 +50,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of the remaining documents in training sequences."""
-    pieces = packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    """The token ids of the remaining documents, packed into training sequences.
+
+    One row per piece of a document: doc_id, piece, start, length, ids (little-endian unsigned
+    32-bit integers), and its place, sequence_id and offset.  A null text has only its end id."""
+    path = f"{work_folder(spark, 'pieces')}/ids"
+    (packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE_TOKENS)
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(path))
+    pieces = spark.read.parquet(path)  # only places go through the rounds of packing, not ids
+    places = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS).select("number", "sequence_id", "offset")
+    return pieces.join(places, "number").drop("number")
 
 
 STAGES = [

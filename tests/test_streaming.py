@@ -1,11 +1,14 @@
 """Streams equal their batch jobs, and a restart repeats nothing."""
 
+import json
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwright.operators import journeys
+from cartwright.operators.events import payment_usable
 from cartwright.plans import event_reports as er
 from cartwright.session import work_folder
 from cartwright.streaming import jobs
@@ -113,3 +116,45 @@ def test_unsettled_payments_whatever_the_batches(spark, odd, split_tables):
         found = jobs.stream_unsettled_payments(spark, tables, root=root, files_per_trigger=1)
         _same(found, jobs.stream_unsettled_payments(spark, tables))
     assert found.count() > 0
+
+
+def test_a_running_export_equals_the_batch_job_and_reads_only_changed_days(spark, split_tables, monkeypatch):
+    tables, add_rest = split_tables
+    root = work_folder(spark, "test-continuous")
+    query, exported = jobs.export_analytics_continuously(spark, tables, root, every="1 second")
+    try:
+        query.processAllAvailable()
+        _same(exported.rows(), er.analytics_summary(spark, tables))
+        add_rest()
+        query.processAllAvailable()
+        _same(exported.rows(), er.analytics_summary(spark, tables))
+    finally:
+        query.stop()
+    late = spark.read.parquet(f"{tables}/order_events.parquet").limit(1).withColumns({"event_id": F.lit("new"), "source": F.lit("order_events")})
+    landing = jobs.WindowedLanding(spark, root, "1 hour", lambda events: events)
+    landing.land(late, 1_000)
+    seen = []
+    landing.summarize = lambda events: seen.append(events._jdf.queryExecution().executedPlan().toString()) or events.limit(0)
+    landing.emit()
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", seen[0])
+    assert any(re.findall(r"20\d\d-\d\d-\d\d|= (\d{5})\)", x) and "day" in x for x in filters), filters
+
+
+def test_the_fraud_monitor_writes_alerts_exports_and_dead_letters(spark, odd, monkeypatch):
+    root = work_folder(spark, "test-outputs")
+    jobs.stream_fraud_monitor(spark, odd, root=root)
+    alerts = {row["alert_id"]: row for row in er.fraud_alerts(spark, odd).collect()}
+    exported = spark.read.parquet(f"{root}/alert_exports").collect()
+    assert {row["alert_id"]: (row["user_id"], row["rule"], row["amount"]) for row in exported} == {
+        name: (row["user_id"], row["rule"], row["amount"]) for name, row in alerts.items()}
+    messages = spark.read.parquet(f"{root}/alerts_topic").collect()
+    assert {json.loads(row["value"])["alert_id"]: row["key"] for row in messages} == {
+        name: row["user_id"] for name, row in alerts.items()}
+    dead = spark.read.parquet(f"{root}/dead_letters")
+    payments = spark.read.parquet(f"{odd}/payment_events.parquet").dropDuplicates(["event_id"])
+    assert dead.count() == payments.where(~payment_usable()).count() > 0
+
+    sent = []
+    monkeypatch.setattr(jobs, "write_messages", lambda messages, bootstrap_servers: sent.extend(messages.collect()))
+    jobs.stream_fraud_alerts(spark, odd, bootstrap_servers="broker:9092")
+    assert {row["key"] for row in sent} == {row["key"] for row in messages} and len(sent) == len(messages)
