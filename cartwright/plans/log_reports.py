@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.operators import fraud, reports
 from cartwright.session import work_folder
-from cartwright.sources import eventlog, publish
+from cartwright.sources import eventlog, publish, repair
 from cartwright.sources.tables import read_table
 
 
@@ -85,3 +86,18 @@ def late_window_corrections(spark: SparkSession, tables_dir: str, allowance: str
     """Hourly windows whose exported row missed events that arrived after it was written."""
     return reports.late_window_corrections(
         *arrived_events(spark, tables_dir, eventlog.BEHAVIOR_TOPIC, eventlog.ORDERS_TOPIC), allowance=allowance)
+
+
+def recover_dead_letters(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Send rejected messages back to their topics where numbers as text were their only fault.
+
+    Under ``folder`` (a new one if none is given) ``log`` gets the repaired messages with their old keys,
+    and ``quarantine`` all other rejected messages as they came.  Returns what was sent, by its old place."""
+    folder = folder or work_folder(spark, "recover-dead-letters")
+    repair.repaired_letters(_log(spark, tables_dir)).write.parquet(f"{folder}/rejected")
+    letters = spark.read.parquet(f"{folder}/rejected")
+    (letters.where("NOT recovered").select("key", F.col("received").alias("value"), "topic", "partition", "offset", "timestamp")
+     .write.parquet(f"{folder}/quarantine"))
+    recovered = letters.where("recovered")
+    publish.write_messages(recovered.select("topic", "key", "value"), f"{folder}/log")
+    return recovered.select("topic", "partition", "offset", "event_id", "repaired", F.col("value").cast("string").alias("value"))

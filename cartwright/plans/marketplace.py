@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators import history, marts, places
+from cartwright.operators import delivery_risk, history, marts, places
 from cartwright.session import work_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
@@ -157,3 +157,12 @@ def city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.city_spellings(reduce(DataFrame.unionByName, [
         _raw(spark, tables_dir, name).select(F.col(f"{who}_state").alias("state"), F.col(f"{who}_city").alias("city"),
                                              F.col(f"{who}_zip_code_prefix").alias("zip")) for name, who in tables.items()]))
+
+
+def late_delivery_risk(spark: SparkSession, tables_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """How likely each order placed since ``cutoff`` is to arrive late, learned from the deliveries before it."""
+    folder = f"{work_folder(spark, 'late-delivery-risk')}/model"
+    orders, *others = (_raw(spark, tables_dir, n) for n in ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers"))
+    delivery_risk.learn(orders, *others, folder, cutoff)
+    new = orders.where(F.col("order_purchase_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return delivery_risk.late_risk(spark, folder, new, *others)

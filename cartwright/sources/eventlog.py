@@ -146,6 +146,11 @@ def _accepts(need: Need) -> Column:
     return F.col("_object") & ok
 
 
+def lands() -> Column:
+    """Whether a parsed message of any subscribed topic is accepted for landing."""
+    return F.coalesce(*[F.when(F.col("topic") == topic, _accepts(need)) for topic, need in INGEST_NEEDS.items()], F.lit(False))
+
+
 def _error(need: Need) -> Column:
     """Reason class of a rejected message, NULL when it is accepted."""
     not_json = (F.col("_bytes") == 0) | ~F.col("_utf8") | F.col("_json").isNull()
@@ -243,12 +248,8 @@ def consumer_health(log: DataFrame) -> DataFrame:
 def ingest_counts(log: DataFrame) -> DataFrame:
     """Messages, accepted and rejected per subscribed topic."""
     parsed = parse_log(log.where(F.col("topic").isin(*SUBSCRIBED)))
-    accepted = F.lit(False)
-    for topic, need in INGEST_NEEDS.items():
-        accepted = F.when(F.col("topic") == topic, _accepts(need)).otherwise(accepted)
-    return parsed.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"),
-                                       F.count_if(accepted).alias("accepted"),
-                                       F.count_if(~accepted).alias("rejected"))
+    return parsed.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), F.count_if(lands()).alias("accepted"),
+                                       F.count_if(~lands()).alias("rejected"))
 
 
 def topic_volume(log: DataFrame) -> DataFrame:
