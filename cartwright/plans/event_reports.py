@@ -3,6 +3,8 @@ alerts and dashboard figures."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from cartwright.operators import events as ev
 from cartwright.operators import activity, anomalies, fraud, journeys, order_flow, reports, visits
 from cartwright.operators import summaries as s
 from cartwright.session import work_folder
-from cartwright.sources.tables import read_table
+from cartwright.sources.eventstore import EventStore
+from cartwright.sources.tables import EVENT_TABLES, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -289,3 +292,20 @@ def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.revenue_attribution(_t(spark, tables_dir, "order_events"),
                                         _t(spark, tables_dir, "behavior_events"))
+
+
+# ---------------------------------------------------------------- event store
+
+def stored_events(spark: SparkSession, tables_dir: str, buckets: int = 64) -> EventStore:
+    """The event tables landed in buckets, on which summaries remove replays without a shuffle."""
+    folder = work_folder(spark, "event-store")
+    store = EventStore(spark, folder, f"events_{folder[-12:]}", buckets)
+    for name in EVENT_TABLES:
+        store.land(name, _t(spark, tables_dir, name))
+    return store
+
+
+def event_store_layout(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Rows and replays in each bucket of the landed event tables, to see whether the buckets are even."""
+    store = stored_events(spark, tables_dir, buckets)
+    return reduce(DataFrame.unionByName, [store.layout(name).select(F.lit(name).alias("table"), "*") for name in EVENT_TABLES])
