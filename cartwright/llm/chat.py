@@ -58,16 +58,22 @@ def parse_turns(text: str) -> Iterator[tuple[str | None, str, int, int]]:
         at = control.end() + 1
 
 
-def render_turn(role: str | None, text: str) -> str:
-    """One turn that :func:`parse_turns` reads back as it was."""
-    head = f"{BEGIN}{role_name(role)}: "
-    plain = f"{head}{text}{END}\n"
+def reads_back(turn: str, role: str | None, text: str) -> bool:
     try:
-        if [turn[:2] for turn in parse_turns(plain)] == [(role, text)]:
-            return plain
+        return [found[:2] for found in parse_turns(turn)] == [(role, text)]
     except ValueError:
-        pass
-    return f"{head}{escape(text)}{END}\n"
+        return False
+
+
+def render_turn(role: str | None, text: str) -> str:
+    """One turn that :func:`parse_turns` reads back as it was.
+
+    The text is written plainly, then escaped, until the parser recovers it; ValueError if it never does."""
+    for body in (text, escape(text)):
+        turn = f"{BEGIN}{role_name(role)}: {body}{END}\n"
+        if reads_back(turn, role, text):
+            return turn
+    raise ValueError(f"a turn of {role!r} doesn't read back: {text[:100]!r}")
 
 
 def write_conversations(turns: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
 """The corpus operators against brute force and exact round trips, on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -183,6 +184,23 @@ def test_conversations_survive_control_strings(spark):
     assert found[None]["n_turns"] == 1
 
 
+def test_every_turn_is_escaped_until_it_reads_back():
+    # made-up texts: all short sequences of what the template gives a meaning
+    pieces = ["\\", "### ", "</turn>", "\n", "User: ", "x"]
+    for size in range(6):
+        for text in map("".join, itertools.product(pieces, repeat=size)):
+            turn = chat.render_turn("user", text)
+            assert [found[:2] for found in chat.parse_turns(turn + turn)] == [("user", text)] * 2
+    for role in (None, "", "-", "=", "User", "a: b\n### ", "é%41"):
+        assert next(chat.parse_turns(chat.render_turn(role, "</turn>")))[:2] == (role, "</turn>")
+
+
+def test_a_turn_that_cannot_read_back_is_an_error(monkeypatch):
+    monkeypatch.setattr(chat, "escape", lambda text: text)
+    with pytest.raises(ValueError, match="read back"):
+        chat.render_turn("user", "</turn>")
+
+
 def test_learned_scores_hold_on_held_out_documents(spark, nothing):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
