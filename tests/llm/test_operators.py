@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -139,6 +140,24 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert [found[number]["n_links"] for number in range(len(matrix))] == (near.sum(axis=1) - 1).tolist()
     assert [found[number]["component_id"] for number in range(len(matrix))] == root.tolist()
     assert all(found[number]["n_links"] == 0 and found[number]["kept"] for number in range(len(matrix), len(rows)))
+    assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_comparing_vectors_copies_none(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vectors, "work_folder", lambda _, job: f"{tmp_path}/{job}")
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(1000, 40))
+    matrix = np.vstack([base, base[:300] + draw.normal(scale=0.3, size=(300, 40)), base[:50]]).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<float>")
+    found = {row["vec_id"]: row["n_links"] for row in vectors.linked_vectors(table).collect()}
+    unit = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    assert [found[number] for number in range(len(matrix))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    blocks = spark.read.parquet(f"{tmp_path}/vectors/blocks")
+    assert blocks.count() >= 10 and sum(len(row["nodes"]) // 8 for row in blocks.collect()) == 1300
+    cells = vectors.Cells(pd.Series([matrix[0].tobytes()]), 1, np.float32, 0.95)
+    plan = vectors._compare_blocks(blocks, cells, 0.95)._jdf.queryExecution().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange SinglePartition" not in plan
 
 
 def test_phrases_match_a_plain_search(spark, docs, nothing):
